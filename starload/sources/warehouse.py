@@ -60,7 +60,7 @@ def create_star_tables(spark: SparkSession, database: str, fact_layout: str = "p
 
 def ensure_fact_table(spark: SparkSession, database: str, layout: str = "by_day") -> str:
     name = qualified(database, SALES_ORDER_FACT.name)
-    if not spark.catalog.tableExists(SALES_ORDER_FACT.name, database):
+    if not spark.catalog.tableExists(f"{database}.{SALES_ORDER_FACT.name}"):
         create_table(spark, database, SALES_ORDER_FACT,
                      ("date_key",) if layout == "by_day" else (), replace=False)
     return name
