@@ -114,3 +114,28 @@ def compact_table(spark: SparkSession, table: str, partitions: list[str] | None
                                                      else spark.table(table).where(
                                                          F.col(part_cols[0]).isin(partitions))
                                                      if part_cols else spark.table(table))}
+
+
+def write_clustered_table(spark: SparkSession, source_dir: str,
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Write the star tables in their clustered layout; return the fact
+    table read back (columns in declared order)."""
+    from starload.plans.star import (build_customer_dim, build_date_dim, build_product_dim,
+                                     build_sales_fact, build_supplier_dim)
+    from starload.session import run_database
+    from starload.sources.tables import read_table
+
+    def read(name: str) -> DataFrame:
+        return read_table(spark, source_dir, name)
+
+    db = run_database(spark, "clustered")
+    orders = read("sales_order")
+    dims = {
+        "product_dim": build_product_dim(read("product"), read("product_category")),
+        "supplier_dim": build_supplier_dim(read("supplier_master")),
+        "customer_dim": build_customer_dim(read("customer_site"), read("customer_master")),
+        "date_dim": build_date_dim(spark, orders),
+    }
+    fact = build_sales_fact(orders, read("sales_order_detail"))
+    name = write_clustered_star(spark, db, fact, dims, buckets)
+    return spark.table(name).select(*SALES_ORDER_FACT.names)
