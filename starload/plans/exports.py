@@ -18,7 +18,7 @@ from starload.functions.dates import date_parts, day_range, parse_checkpoint
 from starload.operators.filters import filter_partition, slice_days
 from starload.plans.incremental import checkpoint_store
 from starload.plans.reports import sales_fact
-from starload.plans.star import run_fact_load, source_database
+from starload.plans.star import SALES_FACT_SQL, run_fact_load, source_database
 from starload.schemas import SALES_ORDER_FACT
 from starload.session import run_database, run_folder
 from starload.sources.checkpoints import CheckpointStore
@@ -29,6 +29,18 @@ from starload.sources.tables import read_table, scan_catalog_table, table_locati
 from starload.sources.warehouse import observed_count, read_declared
 
 EXPORT_TARGET = "sales_order_fact_export"
+
+# Expected export rows for the stored export checkpoint 2015-06-14, as SQL.
+DAY_EXPORT_SQL = f"""
+SELECT *, CAST(year(order_date) AS INT) AS year, CAST(month(order_date) AS INT) AS month,
+       CAST(day(order_date) AS INT) AS day
+FROM ({SALES_FACT_SQL})
+WHERE order_date >= TIMESTAMP '2015-06-14 00:00:00' AND order_date < TIMESTAMP '2015-06-15 00:00:00'
+"""
+
+BACKFILL_EXPORT_SQL = DAY_EXPORT_SQL.replace("2015-06-15 00:00:00", "2015-06-28 00:00:00")
+
+SINGLE_FILE_SQL = "SELECT * FROM product"
 EXPORT_SCHEMA = T.StructType(SALES_ORDER_FACT.struct.fields + [
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
     T.StructField("day", T.IntegerType())])

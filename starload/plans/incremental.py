@@ -19,7 +19,9 @@ from starload.functions.dates import day_key, day_range, parse_checkpoint
 from starload.operators.dedupe import latest_version
 from starload.operators.filters import slice_days
 from starload.plans import layout
-from starload.plans.star import (LoadReport, _observe_count, fact_from_joined,
+from starload.plans.star import (CUSTOMER_DIM_SQL, DATE_DIM_SQL, PRODUCT_DIM_SQL,
+                                 SALES_FACT_SQL, SUPPLIER_DIM_SQL, LoadReport,
+                                 _observe_count, fact_from_joined,
                                  join_orders_lines, run_customer_dim_load, run_date_dim_load,
                                  run_product_dim_load, run_supplier_dim_load, source_database)
 from starload.schemas import SALES_ORDER_FACT
@@ -33,6 +35,50 @@ log = logging.getLogger(__name__)
 
 FACT_TARGET = "sales_order_fact"
 
+# Expected rows of the daily jobs for the stored checkpoint 2016-03-01, as SQL
+# over the source tables.
+DAILY_FACT_SQL = f"""
+SELECT * FROM ({SALES_FACT_SQL})
+WHERE order_date >= TIMESTAMP '2016-03-01 00:00:00' AND order_date < TIMESTAMP '2016-03-02 00:00:00'
+"""
+
+BACKFILL_FACT_SQL = f"""
+SELECT * FROM ({SALES_FACT_SQL})
+WHERE order_date >= TIMESTAMP '2016-03-01 00:00:00' AND order_date < TIMESTAMP '2016-03-15 00:00:00'
+"""
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'lines_read' AS stage, CAST(count(*) AS BIGINT) AS row_count FROM sales_order_detail
+UNION ALL
+SELECT 'orders_in_slice', CAST(count(*) AS BIGINT) FROM sales_order
+WHERE order_date >= TIMESTAMP '2016-03-01' AND order_date < TIMESTAMP '2016-03-02'
+UNION ALL SELECT 'rows_joined', CAST(count(*) AS BIGINT) FROM ({DAILY_FACT_SQL})
+UNION ALL SELECT 'rows_written', CAST(count(*) AS BIGINT) FROM ({DAILY_FACT_SQL})
+"""
+
+RELOAD_LATE_DAYS_SQL = f"""
+SELECT * FROM ({SALES_FACT_SQL})
+WHERE CAST(order_date AS DATE) IN (
+  SELECT DISTINCT CAST(order_date AS DATE) FROM sales_order
+  WHERE updated_at > TIMESTAMP '2016-02-01 00:00:00'
+    AND order_date < TIMESTAMP '2016-03-01 00:00:00')
+"""
+
+NIGHTLY_COUNTS_SQL = f"""
+SELECT 'supplier_dim' AS target, CAST(count(*) AS BIGINT) AS rows_written
+FROM ({SUPPLIER_DIM_SQL})
+UNION ALL SELECT 'product_dim', CAST(count(*) AS BIGINT) FROM ({PRODUCT_DIM_SQL})
+UNION ALL SELECT 'customer_dim', CAST(count(*) AS BIGINT) FROM ({CUSTOMER_DIM_SQL})
+UNION ALL SELECT 'date_dim', CAST(count(*) AS BIGINT) FROM ({DATE_DIM_SQL})
+UNION ALL SELECT 'sales_order_fact', CAST(count(*) AS BIGINT) FROM ({DAILY_FACT_SQL})
+"""
+
+MERGED_FACT_SQL = SALES_FACT_SQL.replace(
+    "FROM sales_order o",
+    "FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id "
+    "ORDER BY updated_at DESC) AS rn FROM sales_order WHERE order_id IS NOT NULL) "
+    "WHERE rn = 1) o")
+
 
 def checkpoint_store(spark: SparkSession, database: str, source_dir: str | None = None
                      ) -> CheckpointStore:

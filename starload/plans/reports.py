@@ -21,25 +21,10 @@ from starload.functions.text import normalise_code
 from starload.operators.dedupe import latest_version
 from starload.operators.joins import sized_broadcast
 from starload.operators.ranking import dense_rank_global, top_n_per_group
-from starload.plans.star import build_customer_dim, build_product_dim, build_sales_fact
+from starload.plans.star import (SALES_FACT_SQL, build_customer_dim, build_product_dim,
+                                 build_sales_fact)
 from starload.sources.tables import read_table
 
-# The sales fact in SQL, shared by the report queries below.
-SALES_FACT_SQL = """
-SELECT o.order_id,
-       CAST(trunc(o.site_id) AS BIGINT) AS site_id,
-       o.order_date,
-       strftime(o.order_date, '%Y%m%d') AS date_key,
-       o.ship_mode,
-       d.line_id, d.line_number, d.quantity, d.product_id,
-       CAST(d.unit_price AS DECIMAL(10,2)) AS unit_price,
-       CAST(d.discount AS DECIMAL(10,2)) AS discount,
-       CAST(d.supply_cost AS DECIMAL(10,2)) AS supply_cost,
-       CAST(d.tax AS DECIMAL(10,2)) AS tax,
-       CAST(round_even(d.quantity * d.unit_price, 2) AS DECIMAL(10,2)) AS extended_price,
-       CAST(round_even(d.quantity * (d.unit_price - d.supply_cost), 2) AS DECIMAL(10,2)) AS profit
-FROM sales_order o JOIN sales_order_detail d ON o.order_id = d.order_id
-"""
 
 
 def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,6 +28,53 @@ from starload.sources.warehouse import (create_table, insert_rows, observed_coun
 
 log = logging.getLogger(__name__)
 
+# The sales fact in SQL (DuckDB dialect), shared by the checks of every job
+# built on the fact.
+SALES_FACT_SQL = """
+SELECT o.order_id,
+       CAST(trunc(o.site_id) AS BIGINT) AS site_id,
+       o.order_date,
+       strftime(o.order_date, '%Y%m%d') AS date_key,
+       o.ship_mode,
+       d.line_id, d.line_number, d.quantity, d.product_id,
+       CAST(d.unit_price AS DECIMAL(10,2)) AS unit_price,
+       CAST(d.discount AS DECIMAL(10,2)) AS discount,
+       CAST(d.supply_cost AS DECIMAL(10,2)) AS supply_cost,
+       CAST(d.tax AS DECIMAL(10,2)) AS tax,
+       CAST(round_even(d.quantity * d.unit_price, 2) AS DECIMAL(10,2)) AS extended_price,
+       CAST(round_even(d.quantity * (d.unit_price - d.supply_cost), 2) AS DECIMAL(10,2)) AS profit
+FROM sales_order o JOIN sales_order_detail d ON o.order_id = d.order_id
+"""
+
+CUSTOMER_DIM_SQL = """
+SELECT CAST(trunc(c.cust_id) AS BIGINT) AS cust_id, c.name, c.mktsegment,
+       CAST(trunc(s.site_id) AS BIGINT) AS site_id, s.address, s.city, s.state, s.country, s.phone
+FROM customer_site s JOIN customer_master c ON s.cust_id = c.cust_id
+"""
+
+PRODUCT_DIM_SQL = """
+SELECT p.product_id, p.name, p.supplier_id, p.category_id, p.quantity_per_unit,
+       CAST(p.unit_price AS DECIMAL(10,0)) AS unit_price, k.category_name, k.description,
+       k.image_url
+FROM product p JOIN product_category k ON p.category_id = k.category_id
+"""
+
+SUPPLIER_DIM_SQL = """
+SELECT supplier_id, name, address, city, state, country, phone FROM supplier_master
+"""
+
+DATE_DIM_SQL = """
+SELECT strftime(d, '%Y%m%d') AS date_key, CAST(year(d) AS INT) AS year,
+       CAST(month(d) AS INT) AS month, CAST(day(d) AS INT) AS day,
+       strftime(d, '%B') AS monthname, strftime(d, '%A') AS weekday,
+       CAST(dayofyear(d) AS INT) AS dayofyear, CAST(weekofyear(d) AS INT) AS weeknumber,
+       CAST(dayofweek(d) + 1 AS INT) AS dayofweek
+FROM (SELECT unnest(generate_series(min(CAST(order_date AS DATE)),
+                                    max(CAST(order_date AS DATE)), INTERVAL 1 DAY)) AS d
+      FROM sales_order)
+"""
+
+
 # Source column -> fact column and type, in the fact's declared order. Ids
 # stored as double narrow toward zero; prices round half up to cents.
 FACT_MAPPING = [

@@ -183,6 +183,26 @@ SOURCE_TABLES = (
     "supplier_master",
 )
 
+# Column types of every input table, in stored order.
+SOURCE_SCHEMAS_DDL = {
+    "sales_order": "order_id bigint, site_id double, order_date timestamp_ntz, "
+                   "ship_mode string, updated_at timestamp_ntz",
+    "sales_order_detail": "line_id bigint, line_number int, order_id bigint, product_id bigint, "
+                          "quantity int, unit_price decimal(12,4), discount decimal(10,2), "
+                          "supply_cost decimal(12,4), tax decimal(10,2)",
+    "customer_master": "cust_id double, name string, mktsegment string",
+    "customer_site": "site_id double, cust_id double, address string, city string, "
+                     "state string, country string, phone string",
+    "product": "product_id bigint, name string, supplier_id bigint, category_id bigint, "
+               "quantity_per_unit int, unit_price decimal(10,2)",
+    "product_category": "category_id bigint, category_name string, description string, "
+                        "image_url string",
+    "supplier_master": "supplier_id bigint, name string, address string, city string, "
+                       "state string, country string, phone string",
+    "etl_checkpoint": "table_name string, checkpoint string, last_checkpoint string, "
+                      "status string",
+}
+
 SALES_ORDER_SCHEMA = struct_of(
     "order_id bigint, site_id double, order_date timestamp_ntz, ship_mode string, "
     "updated_at timestamp_ntz")
@@ -211,6 +231,9 @@ FLIGHT_CSV_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in FLIGHT_COLUMNS]
     + [T.StructField("yr", T.IntegerType())])
 
+SOURCE_SCHEMAS_DDL["flight_csv"] = ", ".join(
+    [f"{c} string" for c in FLIGHT_COLUMNS] + ["yr int"])
+
 # Flight columns that hold numbers written as text.
 FLIGHT_NUMERIC_COLUMNS = (
     "depdelay", "depdelayminutes", "depdel15", "arrdelay", "arrdelayminutes", "arrdel15",
