@@ -24,7 +24,8 @@ from starload.session import run_database, run_folder
 from starload.sources.checkpoints import CheckpointStore
 from starload.sources.files import (read_csv_header, read_csv_text, read_parquet, write_csv,
                                     write_parquet, write_single_parquet)
-from starload.sources.partitions import add_partition, create_external_table
+from starload.sources.partitions import (add_partition, create_external_table,
+                                         partition_row_counts)
 from starload.sources.tables import read_table, scan_catalog_table, table_location
 from starload.sources.warehouse import observed_count, read_declared
 
@@ -183,3 +184,20 @@ def sink_parquet_single_file(spark: SparkSession, source_dir: str, table: str =
     df = read_table(spark, source_dir, table)
     write_single_parquet(df, out)
     return read_parquet(spark, out).select(*df.columns)
+
+
+PARTITION_ADD_SQL = """
+SELECT 2015 AS year, 6 AS month, 14 AS day, CAST(count(*) AS BIGINT) AS rows
+FROM sales_order o JOIN sales_order_detail d ON o.order_id = d.order_id
+WHERE o.order_date >= TIMESTAMP '2015-06-14' AND o.order_date < TIMESTAMP '2015-06-15'
+HAVING count(*) > 0
+"""
+
+
+def partition_add(spark: SparkSession, source_dir: str,
+                  day: str = "2015-06-14 00:00:00") -> DataFrame:
+    """Write one day of the fact to its year/month/day folder and register
+    that partition; report the rows the table then shows per partition."""
+    _db, _store, output, table = _export_setup(spark, source_dir)
+    export_day(spark, sales_fact(spark, source_dir), parse_checkpoint(day), output, table)
+    return partition_row_counts(spark, table)
