@@ -214,7 +214,10 @@ def supplier_ranking(fact: DataFrame, products: DataFrame, suppliers: DataFrame)
     per_supplier = (joined.groupBy("supplier_id", "supplier_name")
                     .agg(F.sum("lines").cast("bigint").alias("lines"),
                          money_sum_or_zero("profit").alias("profit")))
-    return dense_rank_global(per_supplier, "profit", "rank", descending=True)
+    # Ranking reads the per-supplier rows several times (sketch, bucket
+    # sizes, ranks, final join); materialise them once in the checkpoint
+    # folder instead of recomputing the fact each time.
+    return dense_rank_global(per_supplier.checkpoint(), "profit", "rank", descending=True)
 
 
 def supplier_profit_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,7 +259,9 @@ def running_revenue(fact: DataFrame) -> DataFrame:
     offsets = yearly.select("__year", F.coalesce(F.sum("__total").over(before),
                                                  F.lit(0)).alias("__before"))
     ytd = daily.withColumn("year_to_date", F.sum("revenue").over(in_year))
-    return (ytd.join(F.broadcast(offsets), "__year")
+    # A left join adds no filter to the daily branch, so both branches share
+    # one computation of the daily totals (exchange reuse).
+    return (ytd.join(F.broadcast(offsets), "__year", "left")
             .select("day", "revenue",
                     (F.col("year_to_date") + F.col("__before")).cast("decimal(22,2)")
                     .alias("cumulative_revenue"),
