@@ -25,7 +25,7 @@ from starload.plans.star import (CUSTOMER_DIM_SQL, DATE_DIM_SQL, PRODUCT_DIM_SQL
                                  join_orders_lines, run_customer_dim_load, run_date_dim_load,
                                  run_product_dim_load, run_supplier_dim_load, source_database)
 from starload.schemas import SALES_ORDER_FACT
-from starload.session import run_database
+from starload.session import checkpointed, run_database
 from starload.sources.checkpoints import CheckpointStore
 from starload.sources.tables import read_table, scan_catalog_table
 from starload.sources.warehouse import (ensure_fact_table, observed_count, read_declared,
@@ -257,7 +257,7 @@ def merge_order_changes(spark: SparkSession, table: str, changed_orders: DataFra
     merged = kept.unionByName(new_rows.select(*current.columns))
     # The new partitions are computed from the table itself: cut the lineage
     # before overwriting what it reads.
-    merged = merged.checkpoint()
+    merged = checkpointed(merged)
     replace_days(merged, table, dated)
 
 

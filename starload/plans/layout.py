@@ -88,10 +88,15 @@ def compact_table(spark: SparkSession, table: str, partitions: list[str] | None
     before = selected.count()
     location = table_location(spark, table).rstrip("/")
     new_root = f"{location}/_compacted-{uuid.uuid4().hex[:12]}"
-    # Rebalance into advisory-size partitions (one file each), then sort.
-    shaped = (selected.repartition(target_files, *[F.col(c) for c in part_cols])
-              if target_files else selected.hint("rebalance", *part_cols))
-    shaped = shaped.sortWithinPartitions(*(part_cols + [sort_key] if part_cols else [sort_key]))
+    # Range-partition on the sort key (plus a tiebreak, so one large day can
+    # still be split between tasks): each output file holds one contiguous,
+    # sorted key range, and adaptive execution merges small ranges.
+    keys = part_cols + [sort_key] + [c for c in ("product_id", "line_id")
+                                      if c in selected.columns and c not in part_cols]
+    if target_files:
+        shaped = selected.repartitionByRange(target_files, *keys).sortWithinPartitions(*keys)
+    else:
+        shaped = selected.orderBy(*keys)
     writer = shaped.write.mode("overwrite").format("parquet")
     if part_cols:
         writer = writer.partitionBy(*part_cols)

@@ -23,6 +23,7 @@ from starload.operators.joins import sized_broadcast
 from starload.operators.ranking import dense_rank_global, top_n_per_group
 from starload.plans.star import (SALES_FACT_SQL, build_customer_dim, build_product_dim,
                                  build_sales_fact)
+from starload.session import checkpointed
 from starload.sources.tables import read_table
 
 
@@ -217,7 +218,7 @@ def supplier_ranking(fact: DataFrame, products: DataFrame, suppliers: DataFrame)
     # Ranking reads the per-supplier rows several times (sketch, bucket
     # sizes, ranks, final join); materialise them once in the checkpoint
     # folder instead of recomputing the fact each time.
-    return dense_rank_global(per_supplier.checkpoint(), "profit", "rank", descending=True)
+    return dense_rank_global(checkpointed(per_supplier), "profit", "rank", descending=True)
 
 
 def supplier_profit_ranking(spark: SparkSession, source_dir: str) -> DataFrame:

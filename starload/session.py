@@ -63,6 +63,18 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, with its lineage
+    cut: later steps read the saved rows instead of recomputing them, and a
+    lost executor costs a re-read, not a re-run of the whole plan."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        root = shared_root(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder path under the shared root, unique to this call."""
     return f"{shared_root(spark)}/starload-runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -125,7 +125,9 @@ def replace_days(df: DataFrame, table: str, days: Iterable[str]) -> None:
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        aligned.write.insertInto(table, overwrite=True)
+        # Rows of a day gather in few tasks (one file each); a day too large
+        # for one task is split by adaptive rebalancing.
+        aligned.hint("rebalance", "date_key").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
     written = {r[0] for r in aligned.select("date_key").distinct().collect()}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.dedupe import latest_version
 from starload.schemas import SALES_ORDER_SCHEMA
+from starload.session import checkpointed
 from starload.streaming.common import read_parquet_stream, run_until_caught_up
 
 BUCKETS = 16
@@ -38,7 +39,7 @@ def merge_into_snapshot(batch: DataFrame, snapshot: str, buckets: int = BUCKETS)
         combined = latest
     merged = latest_version(combined, "order_id", "updated_at")
     # The merge reads the buckets it replaces: cut the lineage first.
-    merged = merged.checkpoint()
+    merged = checkpointed(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(snapshot))
 
