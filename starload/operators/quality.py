@@ -115,7 +115,8 @@ def orders_lacking_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Order ids (non-null) named by no line, with their number of order rows."""
     per_order = (orders.where(F.col("order_id").isNotNull())
                  .groupBy("order_id").agg(F.count(F.lit(1)).alias("order_rows")))
-    line_orders = lines.select("order_id").where(F.col("order_id").isNotNull())
+    # Deduplicated before the shuffle: one row per order id and map task.
+    line_orders = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     return per_order.join(line_orders, "order_id", "left_anti")
 
 

@@ -15,8 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.plans.star import (build_customer_dim, build_date_dim, build_product_dim,
+                                 build_sales_fact, build_supplier_dim)
 from starload.schemas import DIMENSIONS, SALES_ORDER_FACT, TableSpec
-from starload.sources.tables import table_location
+from starload.session import run_database
+from starload.sources.tables import read_table, table_location
 from starload.sources.warehouse import qualified
 
 DEFAULT_BUCKETS = 16
@@ -125,11 +128,6 @@ def write_clustered_table(spark: SparkSession, source_dir: str,
                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Write the star tables in their clustered layout; return the fact
     table read back (columns in declared order)."""
-    from starload.plans.star import (build_customer_dim, build_date_dim, build_product_dim,
-                                     build_sales_fact, build_supplier_dim)
-    from starload.session import run_database
-    from starload.sources.tables import read_table
-
     def read(name: str) -> DataFrame:
         return read_table(spark, source_dir, name)
 

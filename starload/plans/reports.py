@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import month_key
-from starload.functions.measures import MONEY_TOTAL, money_sum, money_sum_or_zero
+from starload.functions.measures import money_sum, money_sum_or_zero
 from starload.functions.text import normalise_code
 from starload.operators.dedupe import latest_version
 from starload.operators.joins import sized_broadcast

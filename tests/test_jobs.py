@@ -3,7 +3,6 @@ replay, failure and round-trip behaviour."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import os
 
