@@ -20,7 +20,10 @@ def computed_column(fn: Callable, return_type: DataType | str, *columns: str | C
     """A column computed by ``fn`` over one to three input columns.
 
     With ``vectorized`` (the default) ``fn`` takes and returns pandas Series;
-    otherwise it takes and returns plain values, one row at a time.
+    otherwise it takes and returns plain values, one row at a time. ``fn`` is
+    shipped to the Python workers; a function defined inside another
+    function travels by value, one defined at module level needs its module
+    importable on the executors.
     """
     if not 1 <= len(columns) <= 3:
         raise ValueError("a computed column takes one to three input columns")

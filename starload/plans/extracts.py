@@ -55,16 +55,23 @@ def filter_timestamp_equals(spark: SparkSession, source_dir: str,
 
 # ---------------------------------------------------- user-function columns
 
-def _year(ts: pd.Series) -> pd.Series:
-    return ts.dt.year.astype("Int32")
+def date_part_functions() -> dict:
+    """Vectorised user functions returning the year, month and day of a
+    timestamp series as nullable ints.
 
+    They are defined inside this factory so they are shipped to executors
+    by value: the Python workers need pandas but not this package.
+    """
+    def year(ts: pd.Series) -> pd.Series:
+        return ts.dt.year.astype("Int32")
 
-def _month(ts: pd.Series) -> pd.Series:
-    return ts.dt.month.astype("Int32")
+    def month(ts: pd.Series) -> pd.Series:
+        return ts.dt.month.astype("Int32")
 
+    def day(ts: pd.Series) -> pd.Series:
+        return ts.dt.day.astype("Int32")
 
-def _day(ts: pd.Series) -> pd.Series:
-    return ts.dt.day.astype("Int32")
+    return {"year": year, "month": month, "day": day}
 
 
 UDF_COMPUTED_COLUMN_SQL = """
@@ -78,11 +85,9 @@ def udf_computed_column(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders plus year, month and day of order_date, each computed by a
     user-supplied vectorised function with a declared ``int`` result."""
     orders = read_table(spark, source_dir, "sales_order")
-    return add_udf_columns(orders, [
-        ("year", _year, "int", ["order_date"], True),
-        ("month", _month, "int", ["order_date"], True),
-        ("day", _day, "int", ["order_date"], True),
-    ])
+    fns = date_part_functions()
+    return add_udf_columns(orders, [(name, fns[name], "int", ["order_date"], True)
+                                    for name in ("year", "month", "day")])
 
 
 # ---------------------------------------------------------- latest version
