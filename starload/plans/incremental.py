@@ -149,12 +149,39 @@ def load_sales_fact_incremental(spark: SparkSession, source_dir: str,
     return fact_days(spark, tgt, lo, hi)
 
 
+def load_day_range(spark: SparkSession, source_db: str, target_db: str,
+                   store: CheckpointStore, end: str | dt.datetime,
+                   target: str = FACT_TARGET, start: str | dt.datetime | None = None
+                   ) -> LoadReport:
+    """Load every day from the checkpoint (or ``start``) up to ``end`` in one
+    pass over the lines: one join, one write replacing each day's partition,
+    then one checkpoint record per day. Gives the same rows as loading the
+    days one by one, with one scan of the lines instead of one per day."""
+    end = end if isinstance(end, dt.datetime) else parse_checkpoint(end)
+    first = day_range(store.next_day(target, start))[0]
+    if first >= end:
+        return LoadReport(target, {"days": 0})
+    lines = scan_catalog_table(spark, source_db, "sales_order_detail")
+    orders = slice_days(scan_catalog_table(spark, source_db, "sales_order"), "order_date",
+                        first, end)
+    fact = fact_from_joined(join_orders_lines(orders, lines))
+    table = ensure_fact_table(spark, target_db, "by_day")
+    keys = [day_key(first + dt.timedelta(days=i)) for i in range((end - first).days)]
+    replace_days(fact, table, keys)
+    store.advance_days(target, first, end)
+    return LoadReport(target, {"days": len(keys)})
+
+
 def backfill_days(spark: SparkSession, source_db: str, target_db: str, store: CheckpointStore,
                   end: str | dt.datetime, target: str = FACT_TARGET,
-                  start: str | dt.datetime | None = None) -> list[LoadReport]:
+                  start: str | dt.datetime | None = None,
+                  one_pass: bool = False) -> list[LoadReport]:
     """Load day after day from the checkpoint (or ``start``) up to ``end``
-    (exclusive). A restart resumes from the stored checkpoint."""
+    (exclusive). A restart resumes from the stored checkpoint. With
+    ``one_pass`` the whole range is loaded by ``load_day_range``."""
     end = end if isinstance(end, dt.datetime) else parse_checkpoint(end)
+    if one_pass:
+        return [load_day_range(spark, source_db, target_db, store, end, target, start)]
     day = store.next_day(target, start)
     reports = []
     while day < end:

@@ -73,6 +73,22 @@ class CheckpointStore:
         self.put(target, format_checkpoint(nxt), format_checkpoint(loaded), status)
         return nxt
 
+    def advance_days(self, target: str, first: dt.datetime, end: dt.datetime,
+                     status: str = "COMPLETED") -> dt.datetime:
+        """Record days ``first`` .. ``end`` - 1 as done, one record per day in
+        order, written together; the checkpoint ends at ``end``."""
+        days = (end - first).days
+        if days <= 0:
+            return first
+        rec = self.history().agg(F.max("seq")).collect()[0][0]
+        seq = 0 if rec is None else rec + 1
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(target, format_checkpoint(first + dt.timedelta(days=i + 1)),
+                 format_checkpoint(first + dt.timedelta(days=i)), status, seq + i, now)
+                for i in range(days)]
+        self.spark.createDataFrame(rows, STATE_SCHEMA).write.insertInto(self.name)
+        return end
+
     def put(self, target: str, checkpoint: str, last_checkpoint: str | None,
             status: str) -> None:
         rec = self.history().agg(F.max("seq")).collect()[0][0]

@@ -120,17 +120,24 @@ def replace_days(df: DataFrame, table: str, days: Iterable[str]) -> None:
     target = spark.table(table)
     types = {f.name: f.dataType.simpleString() for f in target.schema.fields}
     aligned = align_to(df, target.columns, types)
-    # Dynamic overwrite replaces only partitions present in the written rows.
+    # Dynamic overwrite replaces only partitions present in the written rows;
+    # the set of days written is gathered during the write (bounded by the
+    # number of days), so the rows are not computed a second time.
+    obs = Observation(f"days_{abs(hash((table, tuple(days)))) % 10**8}")
+    observed = aligned.observe(obs, F.collect_set("date_key").alias("days"))
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
         # Rows of a day gather in few tasks (one file each); a day too large
         # for one task is split by adaptive rebalancing.
-        aligned.hint("rebalance", "date_key").write.insertInto(table, overwrite=True)
+        observed.hint("rebalance", "date_key").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
-    written = {r[0] for r in aligned.select("date_key").distinct().collect()}
+    try:
+        written = set(obs.get.get("days") or [])
+    except Exception:   # nothing was written
+        written = set()
     for day in days:
         if day not in written:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (date_key = '{day}')")

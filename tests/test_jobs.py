@@ -258,3 +258,18 @@ def test_limit_rows_takes_capped_rows_of_the_year(spark, sf):
     assert len(out) == 100 and all(r.yr == 2015 for r in out)
     m = len(_exact("SELECT * FROM flight_csv WHERE yr = 2015", sf))
     assert limit_rows(spark, sf).count() == min(50_000, m)
+
+
+def test_one_pass_range_load_equals_day_by_day(spark, tiny):
+    src, tgt, store = _fresh(spark, tiny)
+    incremental.backfill_days(spark, src, tgt, store, "2016-03-15 00:00:00", one_pass=True)
+    assert store.get("sales_order_fact")["checkpoint"] == "2016-03-15 00:00:00"
+    history = store.history().where("table_name = 'sales_order_fact'").count()
+    assert history == 1 + 14
+    got = sorted(map(tuple, read_declared(spark, tgt, SALES_ORDER_FACT).collect()))
+    assert_same_rows(read_declared(spark, tgt, SALES_ORDER_FACT),
+                     incremental.BACKFILL_FACT_SQL, tiny)
+    # Replaying the range replaces the same days with the same rows.
+    incremental.load_day_range(spark, src, tgt, store, "2016-03-15 00:00:00",
+                               start="2016-03-01 00:00:00")
+    assert sorted(map(tuple, read_declared(spark, tgt, SALES_ORDER_FACT).collect())) == got
