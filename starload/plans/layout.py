@@ -22,15 +22,19 @@ from starload.session import run_database
 from starload.sources.tables import read_table, table_location
 from starload.sources.warehouse import qualified
 
-DEFAULT_BUCKETS = 16
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count sized like the cluster's shuffle: the session's
+    ``spark.sql.shuffle.partitions``, at least 8."""
+    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def write_bucketed_fact(fact: DataFrame, database: str, buckets: int = DEFAULT_BUCKETS,
+def write_bucketed_fact(fact: DataFrame, database: str, buckets: int | None = None,
                         table: str = "sales_order_fact_clustered") -> str:
     """Write the fact as ``buckets`` buckets by product_id, each sorted by
     date_key. A product holding a large share of lines makes one bucket
     larger than the rest, but each write task still writes its own part of
     it, so no task receives the whole bucket."""
+    buckets = buckets or default_buckets(fact.sparkSession)
     name = qualified(database, table)
     (fact.write.mode("overwrite").format("parquet")
      .bucketBy(buckets, "product_id").sortBy("date_key").saveAsTable(name))
@@ -46,7 +50,7 @@ def write_sorted_dimension(dim: DataFrame, database: str, spec: TableSpec) -> st
 
 
 def write_clustered_star(spark: SparkSession, database: str, fact: DataFrame,
-                         dims: dict[str, DataFrame], buckets: int = DEFAULT_BUCKETS) -> str:
+                         dims: dict[str, DataFrame], buckets: int | None = None) -> str:
     """Write the clustered fact and every given dimension sorted by key."""
     for spec in DIMENSIONS:
         if spec.name in dims:
@@ -125,7 +129,7 @@ def compact_table(spark: SparkSession, table: str, partitions: list[str] | None
 
 
 def write_clustered_table(spark: SparkSession, source_dir: str,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Write the star tables in their clustered layout; return the fact
     table read back (columns in declared order)."""
     def read(name: str) -> DataFrame:
