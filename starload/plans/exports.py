@@ -18,7 +18,7 @@ from starload.functions.dates import date_parts, day_range, parse_checkpoint
 from starload.operators.filters import filter_partition, slice_days
 from starload.plans.incremental import checkpoint_store
 from starload.plans.reports import sales_fact
-from starload.plans.star import SALES_FACT_SQL, run_fact_load, source_database
+from starload.plans.star import ORDER_TABLES, SALES_FACT_SQL, run_fact_load, source_database
 from starload.schemas import SALES_ORDER_FACT
 from starload.session import run_database, run_folder
 from starload.sources.checkpoints import CheckpointStore
@@ -86,7 +86,7 @@ def unload_partitioned(fact: DataFrame, output: str, column: str = "ship_mode",
 
 def unload_fact_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the fact into the warehouse, then unload it by ship mode."""
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ORDER_TABLES)
     tgt = run_database(spark, "star")
     run_fact_load(spark, src, tgt)
     fact = read_declared(spark, tgt, SALES_ORDER_FACT)
@@ -173,7 +173,7 @@ def export_table_csv(spark: SparkSession, database: str, table: str, root: str,
 
 def export_table(spark: SparkSession, source_dir: str, table: str = "customer_site"
                  ) -> DataFrame:
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, (table,))
     return export_table_csv(spark, src, table, run_folder(spark, "table-export"))
 
 

@@ -23,7 +23,8 @@ from starload.plans.star import (CUSTOMER_DIM_SQL, DATE_DIM_SQL, PRODUCT_DIM_SQL
                                  SALES_FACT_SQL, SUPPLIER_DIM_SQL, LoadReport,
                                  _observe_count, fact_from_joined,
                                  join_orders_lines, run_customer_dim_load, run_date_dim_load,
-                                 run_product_dim_load, run_supplier_dim_load, source_database)
+                                 run_product_dim_load, run_supplier_dim_load, source_database,
+                                 ORDER_TABLES)
 from starload.schemas import SALES_ORDER_FACT
 from starload.session import checkpointed, run_database
 from starload.sources.checkpoints import CheckpointStore
@@ -140,7 +141,7 @@ def load_sales_fact_incremental(spark: SparkSession, source_dir: str,
                                 target: str = FACT_TARGET,
                                 start: str | None = None) -> DataFrame:
     """Load the checkpoint day of the fact; return the rows loaded for it."""
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ORDER_TABLES)
     tgt = run_database(spark, "star")
     store = checkpoint_store(spark, tgt, source_dir)
     day = store.next_day(target, start)
@@ -195,7 +196,7 @@ def backfill_sales_fact_days(spark: SparkSession, source_dir: str,
                              ) -> DataFrame:
     """Catch the fact up from the stored checkpoint to ``end``; return the
     rows loaded over that range."""
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ORDER_TABLES)
     tgt = run_database(spark, "star")
     store = checkpoint_store(spark, tgt, source_dir)
     first = store.next_day(FACT_TARGET, start)
@@ -206,7 +207,7 @@ def backfill_sales_fact_days(spark: SparkSession, source_dir: str,
 def stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read, sliced, joined and written by one daily load, as reported
     by the load itself."""
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ORDER_TABLES)
     tgt = run_database(spark, "star")
     store = checkpoint_store(spark, tgt, source_dir)
     report = run_daily_fact_load(spark, src, tgt, store)

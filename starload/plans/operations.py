@@ -29,7 +29,7 @@ from starload.operators.mapping import apply_mapping as map_columns
 from starload.operators.mapping import select_fields as pick_fields
 from starload.plans.incremental import FACT_TARGET, checkpoint_store, run_daily_fact_load
 from starload.plans.reports import sales_fact
-from starload.plans.star import (SALES_FACT_SQL, build_customer_dim, build_date_dim,
+from starload.plans.star import (ORDER_TABLES, SALES_FACT_SQL, build_customer_dim, build_date_dim,
                                  build_product_dim, run_customer_dim_load, run_date_dim_load,
                                  run_fact_load, run_product_dim_load, run_supplier_dim_load,
                                  source_database)
@@ -47,7 +47,8 @@ SCAN_CATALOG_TABLE_SQL = "SELECT * FROM sales_order"
 
 def scan_catalog_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the order headers by catalog name."""
-    return scan_by_name(spark, source_database(spark, source_dir), "sales_order")
+    return scan_by_name(spark, source_database(spark, source_dir, ("sales_order",)),
+                        "sales_order")
 
 
 # ------------------------------------------------------------------ sinks
@@ -383,7 +384,7 @@ FROM etl_checkpoint
 
 def incremental_advance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the checkpoint day, then show every target's current checkpoint."""
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ORDER_TABLES)
     db = run_database(spark, "star")
     store = checkpoint_store(spark, db, source_dir)
     run_daily_fact_load(spark, src, db, store)

@@ -20,7 +20,7 @@ from starload.functions.measures import extended_price, profit
 from starload.operators.joins import sized_broadcast
 from starload.operators.mapping import add_computed_columns, apply_mapping
 from starload.schemas import (CUSTOMER_DIM, DATE_DIM, PRODUCT_DIM, SALES_ORDER_FACT,
-                              SUPPLIER_DIM)
+                              SOURCE_TABLES, SUPPLIER_DIM)
 from starload.session import run_database
 from starload.sources.tables import register_source_tables, scan_catalog_table
 from starload.sources.warehouse import (create_table, insert_rows, observed_count,
@@ -241,14 +241,18 @@ def _observe_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def source_database(spark: SparkSession, source_dir: str) -> str:
-    """Register the operational extract under ``source_dir`` as a new catalog
-    database and return its name."""
+def source_database(spark: SparkSession, source_dir: str,
+                    names: tuple[str, ...] = SOURCE_TABLES) -> str:
+    """Register the operational extract under ``source_dir`` (the tables in
+    ``names``) as a new catalog database and return its name."""
     db = run_database(spark, "salesdb")
-    register_source_tables(spark, source_dir, db)
+    register_source_tables(spark, source_dir, db, names)
     return db
 
 
+ORDER_TABLES = ("sales_order", "sales_order_detail")
+
+
 def run_fact_load(spark: SparkSession, source_db: str, target_db: str) -> LoadReport:
     """Full load: append every fact row to ``target_db.sales_order_fact``."""
     lines, lines_obs = _observe_count(scan_catalog_table(spark, source_db, "sales_order_detail"),
@@ -312,28 +316,28 @@ def run_date_dim_load(spark, source_db, target_db, replace=True) -> LoadReport:
 
 def load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full fact load from the extract in ``source_dir``; returns the table."""
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ORDER_TABLES)
     tgt = run_database(spark, "star")
     run_fact_load(spark, src, tgt)
     return read_declared(spark, tgt, SALES_ORDER_FACT)
 
 
 def load_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ("customer_site", "customer_master"))
     tgt = run_database(spark, "star")
     run_customer_dim_load(spark, src, tgt)
     return read_declared(spark, tgt, CUSTOMER_DIM)
 
 
 def load_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ("product", "product_category"))
     tgt = run_database(spark, "star")
     run_product_dim_load(spark, src, tgt)
     return read_declared(spark, tgt, PRODUCT_DIM)
 
 
 def load_supplier_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ("supplier_master",))
     tgt = run_database(spark, "star")
     run_supplier_dim_load(spark, src, tgt)
     return read_declared(spark, tgt, SUPPLIER_DIM)
@@ -341,7 +345,7 @@ def load_supplier_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_date_dim_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace ``date_dim`` with the calendar of the order period."""
-    src = source_database(spark, source_dir)
+    src = source_database(spark, source_dir, ("sales_order",))
     tgt = run_database(spark, "star")
     run_date_dim_load(spark, src, tgt)
     return read_declared(spark, tgt, DATE_DIM)
