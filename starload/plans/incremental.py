@@ -21,7 +21,7 @@ from starload.operators.filters import slice_days
 from starload.plans import layout
 from starload.plans.star import (CUSTOMER_DIM_SQL, DATE_DIM_SQL, PRODUCT_DIM_SQL,
                                  SALES_FACT_SQL, SUPPLIER_DIM_SQL, LoadReport,
-                                 _observe_count, fact_from_joined,
+                                 observe_count, fact_from_joined,
                                  join_orders_lines, run_customer_dim_load, run_date_dim_load,
                                  run_product_dim_load, run_supplier_dim_load, source_database,
                                  ORDER_TABLES)
@@ -104,10 +104,10 @@ def run_daily_fact_load(spark: SparkSession, source_db: str, target_db: str,
     day = store.next_day(target, start)
     lo, hi = day_range(day)
     lines_src = scan_catalog_table(spark, source_db, "sales_order_detail")
-    lines, lines_obs = _observe_count(lines_src, "lines_read")
+    lines, lines_obs = observe_count(lines_src, "lines_read")
     orders = slice_days(scan_catalog_table(spark, source_db, "sales_order"), "order_date", lo, hi)
-    orders, slice_obs = _observe_count(orders, "orders_in_slice")
-    joined, joined_obs = _observe_count(join_orders_lines(orders, lines), "rows_joined")
+    orders, slice_obs = observe_count(orders, "orders_in_slice")
+    joined, joined_obs = observe_count(join_orders_lines(orders, lines), "rows_joined")
     fact = fact_from_joined(joined).hint("rebalance")
     table = ensure_fact_table(spark, target_db, "by_day")
     written = replace_day(fact, table, day_key(lo))

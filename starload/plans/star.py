@@ -236,7 +236,7 @@ class LoadReport:
         return list(self.counts.items())
 
 
-def _observe_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def observe_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
@@ -255,11 +255,11 @@ ORDER_TABLES = ("sales_order", "sales_order_detail")
 
 def run_fact_load(spark: SparkSession, source_db: str, target_db: str) -> LoadReport:
     """Full load: append every fact row to ``target_db.sales_order_fact``."""
-    lines, lines_obs = _observe_count(scan_catalog_table(spark, source_db, "sales_order_detail"),
+    lines, lines_obs = observe_count(scan_catalog_table(spark, source_db, "sales_order_detail"),
                                       "lines_read")
-    orders, orders_obs = _observe_count(scan_catalog_table(spark, source_db, "sales_order"),
+    orders, orders_obs = observe_count(scan_catalog_table(spark, source_db, "sales_order"),
                                         "orders_read")
-    joined, joined_obs = _observe_count(join_orders_lines(orders, lines), "rows_joined")
+    joined, joined_obs = observe_count(join_orders_lines(orders, lines), "rows_joined")
     fact = fact_from_joined(joined)
     target = create_table(spark, target_db, SALES_ORDER_FACT, replace=False)
     written = insert_rows(fact, target)
@@ -283,11 +283,11 @@ def _dimension_load(spark: SparkSession, target_db: str, spec, df: DataFrame,
 
 
 def run_customer_dim_load(spark, source_db, target_db, replace=False) -> LoadReport:
-    sites, s_obs = _observe_count(scan_catalog_table(spark, source_db, "customer_site"),
+    sites, s_obs = observe_count(scan_catalog_table(spark, source_db, "customer_site"),
                                   "sites_read")
-    cust, c_obs = _observe_count(scan_catalog_table(spark, source_db, "customer_master"),
+    cust, c_obs = observe_count(scan_catalog_table(spark, source_db, "customer_master"),
                                  "customers_read")
-    dim, j_obs = _observe_count(build_customer_dim(sites, cust), "rows_joined")
+    dim, j_obs = observe_count(build_customer_dim(sites, cust), "rows_joined")
     report = _dimension_load(spark, target_db, CUSTOMER_DIM, dim, replace)
     report.counts = {"sites_read": observed_count(s_obs),
                      "customers_read": observed_count(c_obs),
