@@ -25,6 +25,15 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.bucketing.enabled": "true",
+    # Shuffle partitions are coalesced at run time towards this size, and a
+    # partition several times larger is treated as skewed and split.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state (join buffers, seen keys, window totals) can outgrow
+    # memory; RocksDB keeps it on local disk with incremental checkpoints.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
