@@ -18,7 +18,7 @@ from starload.operators.joins import join_dimension, join_using as join_on_keys
 from starload.operators.udf import add_udf_columns
 from starload.plans.reports import SALES_FACT_SQL, sales_fact
 from starload.plans.star import (build_customer_dim, build_date_dim, build_product_dim,
-                                 build_supplier_dim)
+                                 build_supplier_dim, fact_from_joined, join_orders_lines)
 from starload.sources.tables import read_table
 
 # ------------------------------------------------------------- join using
@@ -169,10 +169,27 @@ def table_reader(spark: SparkSession, source_dir: str):
 
 # ------------------------------------------------------------------ sample
 
+def _with_row_identity(df: DataFrame, name: str) -> DataFrame:
+    """Tag each row of a file scan with a stable identity: a hash of its
+    file and its position in the file."""
+    return df.withColumn(name, F.xxhash64(F.col("_metadata.file_path"),
+                                          F.col("_metadata.row_index")))
+
+
 def sample_fact_rows(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                      seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample of fact rows (each kept with ``fraction``)."""
-    return bernoulli_sample(sales_fact(spark, source_dir), fraction, seed)
+    """A repeatable Bernoulli sample of fact rows, each kept with ``fraction``.
+
+    A fact row is a pair (order row, line row); the draw hashes the seed
+    with both source rows' identities, so exact copies are drawn
+    independently and the sample does not depend on partitioning or order.
+    """
+    orders = _with_row_identity(read_table(spark, source_dir, "sales_order"), "__order_row")
+    lines = _with_row_identity(read_table(spark, source_dir, "sales_order_detail"),
+                               "__line_row")
+    keep = ("__order_row", "__line_row")
+    fact = fact_from_joined(join_orders_lines(orders, lines, keep[:1], keep[1:]), keep)
+    return bernoulli_sample(fact, fraction, seed, list(keep)).drop(*keep)
 
 
 # ------------------------------------------------------------ approximate

@@ -134,26 +134,30 @@ LINE_COLUMNS = ("order_id", "line_id", "line_number", "quantity", "product_id",
                 "unit_price", "discount", "supply_cost", "tax")
 
 
-def join_orders_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def join_orders_lines(orders: DataFrame, lines: DataFrame, keep_orders: tuple = (),
+                      keep_lines: tuple = ()) -> DataFrame:
     """Order headers joined to their lines on ``order_id`` (inner).
 
     Unmatched and null keys drop; repeated rows on either side multiply.
-    Both sides are projected to the columns the fact needs before the
-    shuffle, and the null-key filter Catalyst infers reaches both scans.
+    Both sides are projected to the columns the fact needs (plus any
+    ``keep_*`` columns) before the shuffle, and the null-key filter Catalyst
+    infers reaches both scans.
     """
-    o = orders.select(*ORDER_COLUMNS)
-    d = lines.select(*LINE_COLUMNS)
+    o = orders.select(*ORDER_COLUMNS, *keep_orders)
+    d = lines.select(*LINE_COLUMNS, *keep_lines)
     return o.join(d, "order_id", "inner")
 
 
-def fact_from_joined(joined: DataFrame) -> DataFrame:
-    """Derive both measures and the date key, then map to the fact columns."""
+def fact_from_joined(joined: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Derive both measures and the date key, then map to the fact columns
+    (followed by the ``keep`` columns, unchanged)."""
     derived = add_computed_columns(joined, {
         "extended_price": extended_price("quantity", "unit_price"),
         "profit": profit("quantity", "unit_price", "supply_cost"),
         "date_key": date_key("order_date"),
     })
-    return apply_mapping(derived, FACT_MAPPING)
+    extra = [(k, k, derived.schema[k].dataType.simpleString()) for k in keep]
+    return apply_mapping(derived, FACT_MAPPING + extra)
 
 
 def build_sales_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -273,3 +273,17 @@ def test_one_pass_range_load_equals_day_by_day(spark, tiny):
     incremental.load_day_range(spark, src, tgt, store, "2016-03-15 00:00:00",
                                start="2016-03-01 00:00:00")
     assert sorted(map(tuple, read_declared(spark, tgt, SALES_ORDER_FACT).collect())) == got
+
+
+def test_sample_draws_copies_independently(spark, sf):
+    """Across seeds, a fact row that occurs twice is sometimes kept once."""
+    from collections import Counter
+    fact = Counter(map(tuple, sales_fact(spark, sf).collect()))
+    copies = {r for r, n in fact.items() if n > 1}
+    assert copies
+    split = 0
+    for seed in range(3):
+        got = Counter(map(tuple, extracts.sample_fact_rows(spark, sf, 0.5, seed).collect()))
+        assert all(n <= fact[r] for r, n in got.items())
+        split += sum(1 for r in copies if got.get(r, 0) == 1)
+    assert split > 0
