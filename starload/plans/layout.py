@@ -122,10 +122,10 @@ def compact_table(spark: SparkSession, table: str, partitions: list[str] | None
     else:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_root}'")
     spark.catalog.refreshTable(table)
-    return {"rows": after, "files_after": data_files(spark.table(table) if partitions is None
-                                                     else spark.table(table).where(
-                                                         F.col(part_cols[0]).isin(partitions))
-                                                     if part_cols else spark.table(table))}
+    compacted = spark.table(table)
+    if partitions is not None and part_cols:
+        compacted = compacted.where(F.col(part_cols[0]).isin(partitions))
+    return {"rows": after, "files_after": data_files(compacted)}
 
 
 def write_clustered_table(spark: SparkSession, source_dir: str,

@@ -9,6 +9,7 @@ a batch gives the same snapshot, so a restart changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,10 @@ def merge_into_snapshot(batch: DataFrame, snapshot: str, buckets: int = BUCKETS)
         current = spark.read.schema(latest.schema).parquet(snapshot) \
             .where(F.col("bucket").isin(touched))
         combined = current.unionByName(latest)
-    except Exception:   # the snapshot folder does not exist yet
-        combined = latest
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        combined = latest   # first batch: no snapshot yet
     merged = latest_version(combined, "order_id", "updated_at")
     # The merge reads the buckets it replaces: cut the lineage first.
     merged = checkpointed(merged)
