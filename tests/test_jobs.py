@@ -287,3 +287,16 @@ def test_sample_draws_copies_independently(spark, sf):
         assert all(n <= fact[r] for r, n in got.items())
         split += sum(1 for r in copies if got.get(r, 0) == 1)
     assert split > 0
+
+
+def test_nightly_rerun_replaces_dimensions_and_moves_on_one_day(spark, tiny):
+    src = star.source_database(spark, tiny)
+    tgt = run_database(spark, "star")
+    store = checkpoint_store(spark, tgt, tiny)
+    first = dict(incremental.run_nightly(spark, src, tgt, store))
+    second = dict(incremental.run_nightly(spark, src, tgt, store))
+    for dim in ("supplier_dim", "product_dim", "customer_dim", "date_dim"):
+        assert spark.table(f"`{tgt}`.`{dim}`").count() == first[dim] == second[dim]
+    assert store.get("sales_order_fact")["checkpoint"] == "2016-03-03 00:00:00"
+    fact = spark.table(f"`{tgt}`.`sales_order_fact`")
+    assert fact.count() == first["sales_order_fact"] + second["sales_order_fact"]
