@@ -19,12 +19,11 @@ from starload.functions.dates import day_key, day_range, parse_checkpoint
 from starload.operators.dedupe import latest_version
 from starload.operators.filters import slice_days
 from starload.plans import layout
-from starload.plans.star import (CUSTOMER_DIM_SQL, DATE_DIM_SQL, PRODUCT_DIM_SQL,
-                                 SALES_FACT_SQL, SUPPLIER_DIM_SQL, LoadReport,
-                                 observe_count, fact_from_joined,
-                                 join_orders_lines, run_customer_dim_load, run_date_dim_load,
-                                 run_product_dim_load, run_supplier_dim_load, source_database,
-                                 ORDER_TABLES)
+from starload.plans.star import (CUSTOMER_DIM_SQL, DATE_DIM_SQL, ORDER_TABLES,
+                                 PRODUCT_DIM_SQL, SALES_FACT_SQL, SUPPLIER_DIM_SQL, LoadReport,
+                                 fact_from_joined, join_orders_lines, observe_count,
+                                 run_customer_dim_load, run_date_dim_load, run_product_dim_load,
+                                 run_supplier_dim_load, source_database)
 from starload.schemas import SALES_ORDER_FACT
 from starload.session import checkpointed, run_database
 from starload.sources.checkpoints import CheckpointStore
