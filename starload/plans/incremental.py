@@ -263,7 +263,8 @@ def merge_order_changes(spark: SparkSession, table: str, changed_orders: DataFra
 
     ``changed_orders`` holds new order versions. For every changed order the
     fact rows are rebuilt from its latest version, in place: only the day
-    partitions that held the order before or hold it now are rewritten.
+    partitions that held the order before or hold it now are read and
+    rewritten.
     Orders first seen here are inserted. Running the merge twice changes
     nothing.
     """
@@ -276,8 +277,9 @@ def merge_order_changes(spark: SparkSession, table: str, changed_orders: DataFra
     new_days = new_rows.select("date_key").distinct()
     days = [r["date_key"] for r in old_days.unionByName(new_days).distinct().collect()]
     dated = [d for d in days if d is not None]
-    days_df = spark.createDataFrame([(d,) for d in dated], "date_key string")
-    kept = current.join(F.broadcast(days_df), "date_key", "left_semi")
+    # A literal list of days (bounded by the calendar) prunes the table's
+    # partitions at planning time, so only affected days are read.
+    kept = current.where(F.col("date_key").isin(dated))
     if None in days:
         kept = kept.unionByName(current.where(F.col("date_key").isNull()))
     kept = kept.join(changed_ids, "order_id", "left_anti")
