@@ -163,18 +163,13 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
                  value_text(F.col(f"`{c}`")).alias("value"),
                  F.lit(c in text_cols).alias("is_text"))
         for c in df.columns])).alias("cell")).select("cell.*")
-    order = {c: i for i, c in enumerate(df.columns)}
     prof = (cells.groupBy("column_name")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_if(F.col("value").isNull()).alias("null_count"),
                  F.countDistinct("value").alias("distinct_count"),
                  F.count_if(F.col("is_text") & (F.col("value") == "")).alias("empty_count")))
-    position = F.lit(None).cast("int")
-    for c, i in order.items():
-        position = F.when(F.col("column_name") == c, F.lit(i)).otherwise(position)
     return prof.select(F.lit(table_name).alias("table_name"), "column_name", "row_count",
-                       "null_count", "distinct_count", "empty_count",
-                       position.alias("position"))
+                       "null_count", "distinct_count", "empty_count")
 
 
 # ------------------------------------------------------------- key skew
