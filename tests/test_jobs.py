@@ -300,3 +300,30 @@ def test_nightly_rerun_replaces_dimensions_and_moves_on_one_day(spark, tiny):
     assert store.get("sales_order_fact")["checkpoint"] == "2016-03-03 00:00:00"
     fact = spark.table(f"`{tgt}`.`sales_order_fact`")
     assert fact.count() == first["sales_order_fact"] + second["sales_order_fact"]
+
+
+def test_validation_converts_only_valid_flights(spark, sf, tmp_path):
+    from starload.plans.audits import validate_flights
+    from starload.sources.tables import read_table
+    flights = read_table(spark, sf, "flight_csv")
+    bad = validate_flights(spark, flights, str(tmp_path / "q"), str(tmp_path / "p"))
+    good = spark.read.parquet(str(tmp_path / "p")).select(*flights.columns)
+    assert good.count() + bad.count() == flights.count()
+    assert good.join(bad.drop("bad_columns"), flights.columns, "left_semi").count() == 0
+
+
+def test_clustered_dimensions_are_sorted_by_key(spark, tiny):
+    from pyspark.sql import functions as F
+    layout.write_clustered_table(spark, tiny)
+    db = [r.namespace for r in spark.sql("SHOW DATABASES").collect()
+          if r.namespace.startswith("clustered_")][-1]
+    for dim, key in (("product_dim", "product_id"), ("supplier_dim", "supplier_id"),
+                     ("customer_dim", "cust_id"), ("date_dim", "date_key")):
+        rows = spark.table(f"`{db}`.`{dim}`").select(
+            F.input_file_name().alias("f"), key).collect()
+        per_file = {}
+        for r in rows:
+            per_file.setdefault(r.f, []).append(r[key])
+        for keys in per_file.values():
+            present = [k for k in keys if k is not None]
+            assert present == sorted(present)
