@@ -1,0 +1 @@
+"""Column expressions: money measures, date keys and parts, casts and text checks."""

@@ -1,0 +1 @@
+"""End-to-end jobs: star loads, daily loads, exports, layout, reports and audits."""
