@@ -104,7 +104,7 @@ def compact_table(spark: SparkSession, table: str, partitions: list[str] | None
         shaped = selected.repartitionByRange(target_files, *keys).sortWithinPartitions(*keys)
     else:
         shaped = selected.orderBy(*keys)
-    writer = shaped.write.mode("overwrite").format("parquet")
+    writer = shaped.write.mode("errorifexists").format("parquet")
     if part_cols:
         writer = writer.partitionBy(*part_cols)
     writer.save(new_root)
