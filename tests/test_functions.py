@@ -91,3 +91,33 @@ def test_normalised_ship_mode(spark):
     assert [r[0] for r in df.select(normalise_code("m")).collect()] == [
         "NO-RUSH", "NO-RUSH", "TWO-DAY", None]
     assert df.select(F.count_distinct(normalise_code("m"))).collect()[0][0] == 2
+
+
+def test_golden_rows_of_the_original_loads(spark):
+    """Sample rows printed by the original loads: their inputs give the same
+    measures here, and every row gets its date key."""
+    from starload.plans.star import build_sales_fact
+    golden = [  # line_id, order_id, day, quantity, price, cost, discount, tax, ext, profit
+        (22840, 7425, "2015-03-02", 133, "28.00", "13.00", "0.00", "1.00", "3724.00", "1995.00"),
+        (28475, 7425, "2015-03-02", 55, "77.00", "35.00", "7.00", "0.00", "4235.00", "2310.00"),
+        (131538, 14799, "2015-01-03", 9, "62.00", "21.00", "5.00", "1.00", "558.00", "369.00"),
+        (18823, 8489, "2015-01-03", 147, "44.00", "14.00", "0.00", "0.00", "6468.00", "4410.00"),
+        (2026763, 26824, "2015-01-18", 120, "14.00", "4.00", "1.00", "0.00", "1680.00", "1200.00"),
+        (45324, 6603, "2015-01-18", 113, "61.00", "31.00", "5.00", "2.00", "6893.00", "3390.00"),
+    ]
+    orders = spark.createDataFrame(
+        sorted({(o, 1.0, dt.datetime.strptime(d, "%Y-%m-%d"), "STANDARD",
+                 dt.datetime.strptime(d, "%Y-%m-%d")) for _, o, d, *_ in golden}),
+        "order_id bigint, site_id double, order_date timestamp_ntz, ship_mode string, "
+        "updated_at timestamp_ntz")
+    lines = spark.createDataFrame(
+        [(lid, 1, o, 1, q, Decimal(p), Decimal(dc), Decimal(c), Decimal(t))
+         for lid, o, _, q, p, c, dc, t, _, _ in golden],
+        "line_id bigint, line_number int, order_id bigint, product_id bigint, quantity int, "
+        "unit_price decimal(12,4), discount decimal(10,2), supply_cost decimal(12,4), "
+        "tax decimal(10,2)")
+    got = {r.line_id: r for r in build_sales_fact(orders, lines).collect()}
+    for lid, _, day, _, _, _, _, _, ext, pro in golden:
+        assert got[lid].extended_price == Decimal(ext)
+        assert got[lid].profit == Decimal(pro)
+        assert got[lid].date_key == day.replace("-", "")
