@@ -14,21 +14,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is copied to every executor. Beyond it the
-# join shuffles both sides on the key.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side, in estimated bytes, that is copied to every executor. Beyond
+# it the join shuffles both sides on the key.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Estimated in-memory bytes per value, by type; text assumes short values.
+_TYPE_BYTES = {"string": 48, "decimal": 16, "timestamp": 8, "timestamp_ntz": 8, "date": 4,
+               "bigint": 8, "double": 8, "int": 4, "boolean": 1}
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count runs one small job over the (already projected) side; when the
-    side is larger, the plain DataFrame is returned and the join shuffles.
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough per-row size from the schema (plus a fixed row overhead)."""
+    total = 16
+    for f in df.schema.fields:
+        name = f.dataType.simpleString().split("(")[0]
+        total += _TYPE_BYTES.get(name, 64)
+    return total
+
+
+def sized_broadcast(df: DataFrame, max_rows: int | None = None,
+                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it is provably small.
+
+    The bound is ``max_rows`` if given, else ``max_bytes`` divided by the
+    estimated row size. One small job counts at most bound + 1 rows of the
+    (already projected) side; when the side is larger, the plain DataFrame
+    is returned and the join shuffles.
     """
-    if max_rows is None or max_rows <= 0:
+    bound = max_rows if max_rows is not None else max_bytes // estimated_row_bytes(df)
+    if bound <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n = df.limit(bound + 1).count()
+    return F.broadcast(df) if n <= bound else df
 
 
 def join_inner_keys(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
@@ -60,7 +77,7 @@ def join_using(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_broadcast_rows: int | None = None,
                    dim_key: str | None = None) -> DataFrame:
     """Look up a dimension by key for every fact row.
 
