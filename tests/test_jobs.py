@@ -3,6 +3,7 @@ replay, failure and round-trip behaviour."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -327,3 +328,19 @@ def test_clustered_dimensions_are_sorted_by_key(spark, tiny):
         for keys in per_file.values():
             present = [k for k in keys if k is not None]
             assert present == sorted(present)
+
+
+def test_reconcile_flags_a_day_that_lost_rows(spark, tiny):
+    from starload.plans.reconcile import reconcile_days
+    from starload.sources.tables import read_table
+    orders = read_table(spark, tiny, "sales_order")
+    lines = read_table(spark, tiny, "sales_order_detail")
+    lo, hi = dt.datetime(2016, 3, 1), dt.datetime(2016, 3, 8)
+    fact = sales_fact(spark, tiny).where((F.col("order_date") >= F.lit(lo)) &
+                                         (F.col("order_date") < F.lit(hi)))
+    days = [r[0] for r in fact.select("date_key").distinct().orderBy("date_key").collect()]
+    assert days
+    broken = fact.where(F.col("date_key") != days[0])
+    got = {r.date_key: r for r in reconcile_days(broken, orders, lines, lo, hi).collect()}
+    assert not got[days[0]].matches and got[days[0]].fact_rows == 0
+    assert all(got[d].matches for d in days[1:])
