@@ -9,8 +9,8 @@ overlaps are counted fragment by fragment and summed per pair.
 
 Equal sets are one row from the start. Candidates come in two steps, so that a
 large group of near copies never becomes all of its pairs: first every set is
-compared with the end sets of each rare n-gram's list, then only sets that are
-still in different components are compared with each other.
+compared with the most central holder of each of its rare n-grams, then only
+sets that are still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ SEGMENT_GRAMS = 4_096
 
 SEGMENT_SCHEMA = "fragment int, sets binary, sizes binary, counts binary, grams binary"
 SHARED_SCHEMA = "part int, sets binary, sizes binary, counts binary, grams binary, holders binary"
-CANDIDATE_SCHEMA = ("set_key long, n_grams int, grams array<long>, rare array<long>")
+POSSIBLE_SCHEMA = ("set_key long, n_grams int, n_shared int, centrality double, "
+                   "grams array<long>, rare array<long>")
 
 
 class _WordHashes(dict):
@@ -52,14 +53,8 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 
 
-def gram_set(text: str | None, n: int = WORDS_PER_GRAM) -> np.ndarray:
-    """The sorted distinct hashes of a text's n-grams of words.
-
-    Words are runs without ASCII white space, A-Z in lower case. A text of
-    fewer than ``n`` words has its whole sequence as the only gram; one without
-    words has none.
-    """
-    words = (text or "").encode().lower().split()
+def gram_hashes(words: list[bytes], n: int = WORDS_PER_GRAM) -> np.ndarray:
+    """The hash of every run of ``n`` words (of all of them, if there are fewer)."""
     if not words:
         return np.zeros(0, np.uint64)
     codes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
@@ -68,7 +63,17 @@ def gram_set(text: str | None, n: int = WORDS_PER_GRAM) -> np.ndarray:
     for i in range(width):
         grams = (grams ^ codes[i:len(codes) - width + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(29)
-    return np.unique(grams)
+    return grams
+
+
+def gram_set(text: str | None, n: int = WORDS_PER_GRAM) -> np.ndarray:
+    """The sorted distinct hashes of a text's n-grams of words.
+
+    Words are runs without ASCII white space, A-Z in lower case. A text of
+    fewer than ``n`` words has its whole sequence as the only gram; one without
+    words has none.
+    """
+    return np.unique(gram_hashes((text or "").encode().lower().split(), n))
 
 
 def set_key(grams: np.ndarray) -> int:
@@ -177,7 +182,8 @@ def _possible_sets(group: pa.Table) -> pa.Table:
 
     ``rare`` are the n-grams of which two partners must share one: the rarest
     first, as many as a partner may lack and one more, without those that no
-    other set holds.
+    other set holds. ``centrality`` is how many sets hold the set's n-grams on
+    average; in a group of edited copies the original has the most.
     """
     keys, sizes, counts, grams, holders = _columns(
         group, sets=np.uint64, sizes=np.int32, counts=np.int32, grams=np.uint64, holders=np.int32)
@@ -187,15 +193,19 @@ def _possible_sets(group: pa.Table) -> pa.Table:
     least = _least_overlap(sizes[where].astype(np.int64))
     order = np.lexsort((grams, holders, owner))
     grams, edges = grams[order].view(np.int64), np.r_[0, np.cumsum(total)]
-    rows = [(int(names[i].view(np.int64)), int(sizes[where[i]]), grams[edges[i]:edges[i + 1]],
+    held = np.bincount(np.searchsorted(names, owner), holders, len(names)) / sizes[where]
+    rows = [(int(names[i].view(np.int64)), int(sizes[where[i]]), int(total[i]), float(held[i]),
+             grams[edges[i]:edges[i + 1]],
              grams[edges[i]:edges[i] + total[i] - least[i] + 1])
             for i in np.flatnonzero(total >= least).tolist()]
-    columns = list(zip(*rows)) if rows else [()] * 4
+    columns = list(zip(*rows)) if rows else [()] * 6
     lists = pa.list_(pa.int64())
     return pa.table({"set_key": pa.array(list(columns[0]), pa.int64()),
                      "n_grams": pa.array(list(columns[1]), pa.int32()),
-                     "grams": pa.array(list(columns[2]), lists),
-                     "rare": pa.array(list(columns[3]), lists)})
+                     "n_shared": pa.array(list(columns[2]), pa.int32()),
+                     "centrality": pa.array(list(columns[3]), pa.float64()),
+                     "grams": pa.array(list(columns[4]), lists),
+                     "rare": pa.array(list(columns[5]), lists)})
 
 
 def _matching(pairs: DataFrame, segments: DataFrame) -> DataFrame:
@@ -214,12 +224,19 @@ def _matching(pairs: DataFrame, segments: DataFrame) -> DataFrame:
         .where(f"100 * shared >= {PERCENT} * (size_a + size_b - shared)").select("a", "b")
 
 
+def _can_match(size_a, shared_a, size_b, shared_b):
+    """Whether two sets match if they have in common all that others hold of the
+    one that has less of it (columns or arrays)."""
+    least = lambda shared: (100 + PERCENT) * shared >= PERCENT * (size_a + size_b)
+    return least(shared_a) & least(shared_b)
+
+
 def _cross_pairs(group: pa.Table) -> pa.Table:
     """Pairs of sets in different components that share one of the n-grams."""
     gram, key, component = (group.column(c).to_numpy() for c in ("gram", "set_key", "component"))
-    size = group.column("n_grams").to_numpy()
+    size, shared = (group.column(c).to_numpy().astype(np.int64) for c in ("n_grams", "n_shared"))
     order = np.lexsort((component, gram))
-    gram, key, component, size = gram[order], key[order], component[order], size[order]
+    gram, key, component, size, shared = (x[order] for x in (gram, key, component, size, shared))
     edges = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1], True])
     found = []
     for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -227,7 +244,7 @@ def _cross_pairs(group: pa.Table) -> pa.Table:
             continue
         for i in range(start, end - 1):
             other = slice(np.searchsorted(component[start:end], component[i], "right") + start, end)
-            near = (size[other] * 100 >= size[i] * PERCENT) & (size[i] * 100 >= size[other] * PERCENT)
+            near = _can_match(size[i], shared[i], size[other], shared[other])
             partners = key[other][near]
             found.append(np.stack([np.minimum(partners, key[i]), np.maximum(partners, key[i])], 1))
         if len(found) > 1000:
@@ -251,7 +268,7 @@ def similar_sets(docs: DataFrame, fragment_bytes: int = FRAGMENT_BYTES) -> DataF
     possible = work.keep(
         _segments(docs, fragments).groupBy("fragment")
         .applyInArrow(_shared_grams(fragments), SHARED_SCHEMA)
-        .groupBy("part").applyInArrow(_possible_sets, CANDIDATE_SCHEMA), "possible")
+        .groupBy("part").applyInArrow(_possible_sets, POSSIBLE_SCHEMA), "possible")
     # The n-gram order is cut again for the few sets left, by the top bits of the hash.
     largest = possible.agg(F.max("n_grams")).first()[0] or 1
     bits = max(0, math.ceil(math.log2(largest / SEGMENT_GRAMS)))
@@ -262,14 +279,15 @@ def similar_sets(docs: DataFrame, fragment_bytes: int = FRAGMENT_BYTES) -> DataF
             .groupBy("set_key", "n_grams", cut.alias("segment"))
             .agg(F.collect_list("gram").alias("grams")), "segments")
 
-    rare = possible.select("set_key", "n_grams", F.explode("rare").alias("gram"))
-    ends = rare.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")) \
-        .where("low < high")
-    starred = work.keep(ends, "ends")
-    hubs = rare.join(starred, "gram").select(
-        F.explode(F.array("low", "high")).alias("hub"), "set_key").where("hub <> set_key")
-    first = work.keep(hubs.select(F.least("hub", "set_key").alias("a"),
-                                  F.greatest("hub", "set_key").alias("b")).distinct(), "first")
+    rare = possible.select("set_key", "n_grams", "n_shared", "centrality",
+                           F.explode("rare").alias("gram"))
+    hubs = work.keep(rare.groupBy("gram").agg(F.max(F.struct(
+        "centrality", "set_key", "n_grams", "n_shared")).alias("hub"), F.count("*").alias("n"))
+        .where("n > 1").drop("n"), "hubs")
+    near = _can_match(F.col("n_grams"), F.col("n_shared"), F.col("hub.n_grams"), F.col("hub.n_shared"))
+    first = work.keep(rare.join(hubs, "gram").where((F.col("hub.set_key") != F.col("set_key")) & near)
+                      .select(F.least("hub.set_key", "set_key").alias("a"),
+                              F.greatest("hub.set_key", "set_key").alias("b")).distinct(), "first")
     links = work.keep(_matching(first, segments), "links")
     groups = work.keep(connected_components(links), "groups")
 
