@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from starload.llm.common import fresh, read_table, text_chunks
+from starload.llm.common import fresh, read_table, ship_package, text_chunks
 
 #: How a text is split into words before merging (the usual pattern of byte-level vocabularies).
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -34,7 +34,7 @@ STEPS = 64
 #: Bytes of new words per query.
 QUERY_BYTES = 1_000_000
 #: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
 MERGE_WORDS_SQL = f"""
 WITH RECURSIVE state(step, word, pos, token) AS (
@@ -166,6 +166,7 @@ class _Vocabulary:
 
     def __init__(self, spark: SparkSession, path: str, pattern: str):
         ranks = read_ranks(path)
+        ship_package(spark)
         self.shared = spark.sparkContext.broadcast((ranks, pattern))
         self.id = hashlib.sha256(repr((sorted(ranks.items()), pattern)).encode()).hexdigest()
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from io import BytesIO
+from pathlib import Path
+from zipfile import ZipFile
 
 import pyarrow as pa
 import pyarrow.compute
@@ -10,6 +13,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starload.session import run_folder
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Functions that run there are sent by the name of their module. The first
+    call of an application writes the package's sources to the shared folder,
+    from where every executor fetches them.
+    """
+    context, package = spark.sparkContext, Path(__file__).resolve().parent.parent
+    if context.applicationId in _SHIPPED or not package.is_dir():
+        return
+    archive = BytesIO()
+    with ZipFile(archive, "w") as files:
+        for source in sorted(package.rglob("*.py")):
+            files.write(source, source.relative_to(package.parent))
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{run_folder(spark, 'package')}/sources.zip")
+    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = storage.create(target)
+    stream.write(bytearray(archive.getvalue()))
+    stream.close()
+    context.addPyFile(storage.makeQualified(target).toString())
+    _SHIPPED.add(context.applicationId)
+
 
 class WorkTables:
     """Intermediate tables of one run, as Parquet in the shared folder.

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from starload.llm import perfect_hash
-from starload.llm.common import WorkTables, fresh, read_table
+from starload.llm.common import WorkTables, fresh, read_table, ship_package
 
 MIN_CODE_POINTS = 10
 #: Bytes of text per chunk and per shard on average.
@@ -78,6 +78,7 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     what only they share stays. ``doc_id`` holds whole numbers.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     work = WorkTables(spark, "line-dedup")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks, shards = (max(1, math.ceil(size / b)) for b in (CHUNK_BYTES, SHARD_BYTES))

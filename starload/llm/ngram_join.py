@@ -23,21 +23,23 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starload.llm.common import WorkTables, read_table, text_chunks
+from starload.llm.common import WorkTables, read_table, ship_package, text_chunks
 from starload.llm.components import connected_components
 
 WORDS_PER_GRAM = 5
 #: Two sets are linked when 100 * shared n-grams >= PERCENT * all their n-grams.
 PERCENT = 80
 #: Bytes of text whose n-grams one fragment holds on average.
-FRAGMENT_BYTES = 24_000_000
+FRAGMENT_BYTES = 12_000_000
+#: Bits of a set's parity sketch.
+SKETCH_BITS = 2_048
 #: N-grams of a set per row when overlaps are counted.
 SEGMENT_GRAMS = 4_096
 
 SEGMENT_SCHEMA = "fragment int, sets binary, sizes binary, counts binary, grams binary"
 SHARED_SCHEMA = "part int, sets binary, sizes binary, counts binary, grams binary, holders binary"
 POSSIBLE_SCHEMA = ("set_key long, n_grams int, n_shared int, centrality double, "
-                   "grams array<long>, rare array<long>")
+                   "sketch binary, grams array<long>, rare array<long>")
 
 
 class _WordHashes(dict):
@@ -96,7 +98,7 @@ def _pack(batch_rows: list[tuple], names: list[str], first: pa.DataType) -> pa.R
 def _distinct_sets(docs: DataFrame) -> DataFrame:
     """(doc_id, n_grams, set_key) per row."""
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, "text"):
+        for batch in text_chunks(batches, "text", 4_000_000):
             sets = [gram_set(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()),
@@ -111,7 +113,7 @@ def _segments(docs: DataFrame, fragments: int) -> DataFrame:
     names = ["fragment", "sets", "sizes", "counts", "grams"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, "text"):
+        for batch in text_chunks(batches, "text", 4_000_000):
             sets = {}
             for text in batch.column("text"):
                 grams = gram_set(text.as_py())
@@ -183,7 +185,9 @@ def _possible_sets(group: pa.Table) -> pa.Table:
     ``rare`` are the n-grams of which two partners must share one: the rarest
     first, as many as a partner may lack and one more, without those that no
     other set holds. ``centrality`` is how many sets hold the set's n-grams on
-    average; in a group of edited copies the original has the most.
+    average; in a group of edited copies the original has the most. ``sketch``
+    says for each cell of a small table whether an odd number of n-grams fall
+    into it, so two sketches differ in no more cells than the sets in n-grams.
     """
     keys, sizes, counts, grams, holders = _columns(
         group, sets=np.uint64, sizes=np.int32, counts=np.int32, grams=np.uint64, holders=np.int32)
@@ -195,17 +199,20 @@ def _possible_sets(group: pa.Table) -> pa.Table:
     grams, edges = grams[order].view(np.int64), np.r_[0, np.cumsum(total)]
     held = np.bincount(np.searchsorted(names, owner), holders, len(names)) / sizes[where]
     rows = [(int(names[i].view(np.int64)), int(sizes[where[i]]), int(total[i]), float(held[i]),
+             np.packbits(np.bincount(grams[edges[i]:edges[i + 1]] & SKETCH_BITS - 1,
+                                     minlength=SKETCH_BITS) & 1).tobytes(),
              grams[edges[i]:edges[i + 1]],
              grams[edges[i]:edges[i] + total[i] - least[i] + 1])
             for i in np.flatnonzero(total >= least).tolist()]
-    columns = list(zip(*rows)) if rows else [()] * 6
+    columns = list(zip(*rows)) if rows else [()] * 7
     lists = pa.list_(pa.int64())
     return pa.table({"set_key": pa.array(list(columns[0]), pa.int64()),
                      "n_grams": pa.array(list(columns[1]), pa.int32()),
                      "n_shared": pa.array(list(columns[2]), pa.int32()),
                      "centrality": pa.array(list(columns[3]), pa.float64()),
-                     "grams": pa.array(list(columns[4]), lists),
-                     "rare": pa.array(list(columns[5]), lists)})
+                     "sketch": pa.array(list(columns[4]), pa.binary()),
+                     "grams": pa.array(list(columns[5]), lists),
+                     "rare": pa.array(list(columns[6]), lists)})
 
 
 def _matching(pairs: DataFrame, segments: DataFrame) -> DataFrame:
@@ -235,6 +242,9 @@ def _cross_pairs(group: pa.Table) -> pa.Table:
     """Pairs of sets in different components that share one of the n-grams."""
     gram, key, component = (group.column(c).to_numpy() for c in ("gram", "set_key", "component"))
     size, shared = (group.column(c).to_numpy().astype(np.int64) for c in ("n_grams", "n_shared"))
+    names, first = np.unique(key, return_index=True)
+    sketches = np.frombuffer(b"".join(group.column("sketch").take(pa.array(first)).to_pylist()),
+                             np.uint64).reshape(len(names), -1)
     order = np.lexsort((component, gram))
     gram, key, component, size, shared = (x[order] for x in (gram, key, component, size, shared))
     edges = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1], True])
@@ -245,7 +255,12 @@ def _cross_pairs(group: pa.Table) -> pa.Table:
         for i in range(start, end - 1):
             other = slice(np.searchsorted(component[start:end], component[i], "right") + start, end)
             near = _can_match(size[i], shared[i], size[other], shared[other])
-            partners = key[other][near]
+            partners, alone = key[other][near], (size - shared)[other][near] + size[i] - shared[i]
+            # N-grams that no other set holds differ for sure; the sketches bound the rest.
+            differ = alone + np.bitwise_count(sketches[np.searchsorted(names, partners)]
+                                              ^ sketches[np.searchsorted(names, key[i])]).sum(1)
+            partners = partners[(100 + PERCENT) * differ
+                                <= (100 - PERCENT) * (size[other][near] + size[i])]
             found.append(np.stack([np.minimum(partners, key[i]), np.maximum(partners, key[i])], 1))
         if len(found) > 1000:
             found = [np.unique(np.concatenate(found), axis=0)]
@@ -260,6 +275,7 @@ def similar_sets(docs: DataFrame, fragment_bytes: int = FRAGMENT_BYTES) -> DataF
     own included. Null, empty and blank texts have an empty set, linked with
     nothing. A null id is never a component's name while another is there.
     """
+    ship_package(docs.sparkSession)
     work = WorkTables(docs.sparkSession, "ngram-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -279,7 +295,7 @@ def similar_sets(docs: DataFrame, fragment_bytes: int = FRAGMENT_BYTES) -> DataF
             .groupBy("set_key", "n_grams", cut.alias("segment"))
             .agg(F.collect_list("gram").alias("grams")), "segments")
 
-    rare = possible.select("set_key", "n_grams", "n_shared", "centrality",
+    rare = possible.select("set_key", "n_grams", "n_shared", "centrality", "sketch",
                            F.explode("rare").alias("gram"))
     hubs = work.keep(rare.groupBy("gram").agg(F.max(F.struct(
         "centrality", "set_key", "n_grams", "n_shared")).alias("hub"), F.count("*").alias("n"))

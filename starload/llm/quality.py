@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from starload.llm.common import fresh, read_table, text_chunks
+from starload.llm.common import fresh, read_table, ship_package, text_chunks
 
 #: Labelled rows that the model is fitted on at most, chosen by a hash of their id.
 SAMPLE_ROWS = 20_000
@@ -177,6 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     hashes. A document with several labels counts by its lowest; null labels
     and ids are left out.
     """
+    ship_package(docs.sparkSession)
     usable = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull() & ~held_out(doc_id))
     sample = usable.groupBy(F.col(doc_id).alias("label_id")).agg(F.min(label).alias("label_value")) \
         .orderBy(F.xxhash64("label_id"), "label_id").limit(sample_rows)
@@ -200,6 +201,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
 def score_texts(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
     """``docs`` with ``score``, from 0 to 1; null and empty texts get one too."""
+    ship_package(docs.sparkSession)
     name, = fresh(docs, "score")
     schema = T.StructType([*docs.schema, T.StructField(name, T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from starload.llm import anchors
 from starload.llm.anchors import MATCH
-from starload.llm.common import WorkTables, fresh, read_table, text_chunks
+from starload.llm.common import WorkTables, fresh, read_table, ship_package, text_chunks
 from starload.llm.packing import (NAME, by_part, named_texts, pack_rows, pack_table, part_of,
                                   unpack)
 from starload.llm.suffix_array import suffix_array
@@ -204,6 +204,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     unbroken runs of them. A null text is empty. Null ids come last; rows that
     repeat an id start at the same places, so none is earlier there.
     """
+    ship_package(docs.sparkSession)
     work = WorkTables(docs.sparkSession, "repeats")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts, ranges = (max(1, math.ceil(size / b)) for b in (PART_BYTES, RANGE_BYTES))

@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starload.llm.common import WorkTables, read_table
+from starload.llm.common import WorkTables, read_table, ship_package
 
 END = "\r\n\r\n"
 #: Payloads from this many bytes are stored once and revisited by later copies.
@@ -145,6 +145,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
     without ``with_payload``; size and SHA-1 digest are then still taken from
     the whole payload. A revisit has the size and digest that it states.
     """
+    ship_package(spark)
     lines = spark.read.option("lineSep", END).text(path).select(
         F.col("_metadata.file_path").alias("archive"), F.col("value").cast("binary").alias("value"))
     kinds = pa.schema([
