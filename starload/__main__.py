@@ -3,12 +3,13 @@
     spark-submit -m starload <job> --source <extract folder> [options]
     python -m starload <job> --source <extract folder> [options]
 
-Jobs: nightly (rebuild dimensions, load the next fact day), fact (full fact
+Jobs: nightly (replace the dimensions and load the next fact day of the star
+schema under --folder, where each night goes on from the last), fact (full fact
 load), day (load the checkpoint day, or --start), backfill (--end, optional
---one-pass), export-day (export the checkpoint day to --output), reload-late
-(--previous-run), check (declared-constraint report). The session comes
-from spark-submit; ``--master`` sets one for a local run. Jobs print the
-rows they report.
+--one-pass), export-day (export the checkpoint day), export-table (write --table
+as header CSV under --folder), reload-late (--previous-run), check
+(declared-constraint report). The session comes from spark-submit; ``--master``
+sets one for a local run. Jobs print the rows they report.
 """
 
 from __future__ import annotations
@@ -22,20 +23,28 @@ from starload.session import build_session, run_database
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="starload", description=__doc__.split("\n\n")[0])
     p.add_argument("job", choices=["nightly", "fact", "day", "backfill", "export-day",
-                                   "reload-late", "check"])
+                                   "export-table", "reload-late", "check"])
     p.add_argument("--source", required=True, help="folder with one Parquet dataset per table")
     p.add_argument("--master", default=None)
+    p.add_argument("--database", default="star", help="target database of the nightly load")
+    p.add_argument("--folder", default=None, help="shared folder of the target's tables and state")
+    p.add_argument("--table", default=None, help="source table to export")
     p.add_argument("--start", default=None, help="day to load instead of the checkpoint")
     p.add_argument("--end", default=None, help="backfill end day (exclusive)")
     p.add_argument("--one-pass", action="store_true", help="backfill the range in one pass")
     p.add_argument("--previous-run", default=None, help="time of the previous run")
     args = p.parse_args(argv)
 
-    from starload.plans import audits, exports, incremental, star
+    from starload.plans import audits, exports, incremental, scheduled, star
+    from starload.sources.tables import read_table
     spark = build_session("starload-" + args.job, master=args.master)
     src = args.source
     if args.job == "nightly":
-        out = incremental.run_nightly_star_load(spark, src)
+        if not args.folder:
+            p.error("nightly needs --folder")
+        rows = scheduled.run_night(spark, star.source_database(spark, src), args.database,
+                                   args.folder, read_table(spark, src, "etl_checkpoint"))
+        out = spark.createDataFrame(rows, "target string, rows_written long")
     elif args.job == "fact":
         out = star.load_sales_fact(spark, src).groupBy().count()
     elif args.job == "day":
@@ -52,6 +61,11 @@ def main(argv: list[str] | None = None) -> int:
         out = store.current()
     elif args.job == "export-day":
         out = exports.unload_fact_incremental(spark, src).groupBy("year", "month", "day").count()
+    elif args.job == "export-table":
+        if not (args.table and args.folder):
+            p.error("export-table needs --table and --folder")
+        out = exports.export_table_csv(spark, star.source_database(spark, src, (args.table,)),
+                                       args.table, args.folder).groupBy().count()
     elif args.job == "reload-late":
         if not args.previous_run:
             p.error("reload-late needs --previous-run")

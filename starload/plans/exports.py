@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.functions.dates import date_parts, day_range, parse_checkpoint
+from starload.functions.dates import date_parts, day_key, day_range, parse_checkpoint
 from starload.operators.filters import filter_partition, slice_days
-from starload.plans.incremental import checkpoint_store
-from starload.plans.reports import sales_fact
+from starload.plans.incremental import checkpoint_store, reload_days
 from starload.plans.star import ORDER_TABLES, SALES_FACT_SQL, run_fact_load, source_database
 from starload.schemas import SALES_ORDER_FACT
 from starload.session import run_database, run_folder
@@ -27,7 +26,8 @@ from starload.sources.files import (read_csv_header, read_csv_text, read_parquet
 from starload.sources.partitions import (add_partition, create_external_table,
                                          partition_row_counts)
 from starload.sources.tables import read_table, scan_catalog_table, table_location
-from starload.sources.warehouse import observed_count, read_declared
+from starload.sources.warehouse import (empty_partition, ensure_fact_table, observed_count,
+                                        read_declared)
 
 EXPORT_TARGET = "sales_order_fact_export"
 
@@ -99,16 +99,25 @@ def export_day(spark: SparkSession, fact: DataFrame, day: dt.datetime, output: s
                table: str) -> int:
     """Write one day of the fact under ``year=Y/month=M/day=D`` (unpadded),
     replacing that day's folder, and register the partition in ``table``.
-    A day without rows writes and registers nothing. Returns the rows written."""
+
+    ``fact`` is the stored fact table; of one stored by day only that day's
+    partition is read. A day without rows registers nothing, and rows that an
+    earlier run exported for it go. Returns the rows written.
+    """
     lo, hi = day_range(day)
-    rows = slice_days(fact, "order_date", lo, hi).withColumns(date_parts("order_date"))
+    rows = slice_days(fact.where(F.col("date_key") == day_key(lo)), "order_date", lo, hi) \
+        .withColumns(date_parts("order_date"))
     obs = Observation(f"export_{lo:%Y%m%d}")
     rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
     write_parquet(rows, output, ["year", "month", "day"], mode="overwrite", dynamic=True,
                   files_per_partition=None)
     written = observed_count(obs)
-    if written:
-        values = {"year": lo.year, "month": lo.month, "day": lo.day}
+    values = {"year": lo.year, "month": lo.month, "day": lo.day}
+    if not written and not rows.isEmpty():
+        raise RuntimeError(f"the export of {lo:%Y-%m-%d} reported no rows, but the fact has some")
+    if not written:
+        empty_partition(spark, table, values)
+    else:
         folder = f"{output.rstrip('/')}/year={lo.year}/month={lo.month}/day={lo.day}"
         add_partition(spark, table, values, folder)
     return written
@@ -132,6 +141,16 @@ def export_days(spark: SparkSession, fact: DataFrame, store: CheckpointStore, ou
     return done
 
 
+def stored_days(spark: SparkSession, source_dir: str, database: str, first: dt.datetime,
+                days: int) -> DataFrame:
+    """The fact table of ``database`` with ``days`` days loaded from the extract."""
+    table = ensure_fact_table(spark, database, "by_day")
+    reload_days(spark, read_table(spark, source_dir, "sales_order"),
+                read_table(spark, source_dir, "sales_order_detail"), table,
+                [(first + dt.timedelta(days=i)).date() for i in range(days)])
+    return read_declared(spark, database, SALES_ORDER_FACT)
+
+
 def _export_setup(spark: SparkSession, source_dir: str):
     db = run_database(spark, "export")
     store = checkpoint_store(spark, db, source_dir)
@@ -142,10 +161,10 @@ def _export_setup(spark: SparkSession, source_dir: str):
 
 
 def unload_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the checkpoint day of the fact; return the day read back."""
-    _db, store, output, table = _export_setup(spark, source_dir)
+    """Export the checkpoint day of the stored fact; return the day read back."""
+    db, store, output, table = _export_setup(spark, source_dir)
     first = store.next_day(EXPORT_TARGET)
-    export_days(spark, sales_fact(spark, source_dir), store, output, table)
+    export_days(spark, stored_days(spark, source_dir, db, first, 1), store, output, table)
     lo, hi = day_range(first)
     return slice_days(spark.table(table), "order_date", lo, hi).select(*EXPORT_SCHEMA.names)
 
@@ -154,8 +173,10 @@ def backfill_export_days(spark: SparkSession, source_dir: str,
                          end: str = "2015-06-28 00:00:00") -> DataFrame:
     """Export every day from the export checkpoint to ``end``; return the
     export read back through the external table."""
-    _db, store, output, table = _export_setup(spark, source_dir)
-    export_days(spark, sales_fact(spark, source_dir), store, output, table, end)
+    db, store, output, table = _export_setup(spark, source_dir)
+    first = store.next_day(EXPORT_TARGET)
+    days = max(0, (parse_checkpoint(end) - first).days)
+    export_days(spark, stored_days(spark, source_dir, db, first, days), store, output, table, end)
     return spark.table(table).select(*EXPORT_SCHEMA.names)
 
 
@@ -198,6 +219,7 @@ def partition_add(spark: SparkSession, source_dir: str,
                   day: str = "2015-06-14 00:00:00") -> DataFrame:
     """Write one day of the fact to its year/month/day folder and register
     that partition; report the rows the table then shows per partition."""
-    _db, _store, output, table = _export_setup(spark, source_dir)
-    export_day(spark, sales_fact(spark, source_dir), parse_checkpoint(day), output, table)
+    db, _store, output, table = _export_setup(spark, source_dir)
+    lo = parse_checkpoint(day)
+    export_day(spark, stored_days(spark, source_dir, db, lo, 1), lo, output, table)
     return partition_row_counts(spark, table)

@@ -133,8 +133,7 @@ def wide_fact(fact: DataFrame, customer_dim: DataFrame, product_dim: DataFrame,
 
     Product and supplier are joined first (dimension to dimension), then
     each dimension is looked up by the fact: broadcast when its checked size
-    allows, otherwise a shuffle join with skewed keys split adaptively. The
-    date dimension has one row per day, so it is always broadcast.
+    allows, otherwise a shuffle join with skewed keys split adaptively.
     """
     product = product_dim.select("product_id", F.col("name").alias("product_name"),
                                  "supplier_id", "category_name")
@@ -145,7 +144,7 @@ def wide_fact(fact: DataFrame, customer_dim: DataFrame, product_dim: DataFrame,
     dates = date_dim.select("date_key", "year", "month", "weekday")
     out = join_dimension(fact, customer, "site_id", "left")
     out = join_dimension(out, product_supplier, "product_id", "left")
-    out = out.join(F.broadcast(dates), "date_key", "left")
+    out = join_dimension(out, dates, "date_key", "left")
     return out.select(*fact.columns, "product_name", "category_name", "supplier_name",
                       "customer_name", "mktsegment", "city", "country", "year", "month",
                       "weekday")

@@ -90,6 +90,16 @@ def checkpoint_store(spark: SparkSession, database: str, source_dir: str | None
     return store
 
 
+def lines_of_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines`` between the lowest and highest id of a slice of orders.
+
+    No line of the slice lies outside, and the bounds reach the scan, which
+    skips the files and row groups of other orders.
+    """
+    low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    return lines.where(F.col("order_id").between(F.lit(low), F.lit(high)))
+
+
 def run_daily_fact_load(spark: SparkSession, source_db: str, target_db: str,
                         store: CheckpointStore, target: str = FACT_TARGET,
                         start: str | dt.datetime | None = None,
@@ -102,23 +112,21 @@ def run_daily_fact_load(spark: SparkSession, source_db: str, target_db: str,
     """
     day = store.next_day(target, start)
     lo, hi = day_range(day)
-    lines_src = scan_catalog_table(spark, source_db, "sales_order_detail")
-    lines, lines_obs = observe_count(lines_src, "lines_read")
+    all_lines = scan_catalog_table(spark, source_db, "sales_order_detail")
     orders = slice_days(scan_catalog_table(spark, source_db, "sales_order"), "order_date", lo, hi)
+    lines = lines_of_orders(orders, all_lines)
     orders, slice_obs = observe_count(orders, "orders_in_slice")
     joined, joined_obs = observe_count(join_orders_lines(orders, lines), "rows_joined")
     fact = fact_from_joined(joined).hint("rebalance")
     table = ensure_fact_table(spark, target_db, "by_day")
     written = replace_day(fact, table, day_key(lo))
     counts = {
-        "lines_read": observed_count(lines_obs, -1),
+        # Answered from the file footers.
+        "lines_read": all_lines.count(),
         "orders_in_slice": observed_count(slice_obs),
         "rows_joined": observed_count(joined_obs),
         "rows_written": observed_count(written),
     }
-    if counts["lines_read"] < 0:
-        # An empty slice lets the planner skip the line scan; count it directly.
-        counts["lines_read"] = lines_src.count()
     if compact:
         layout.compact_days(spark, table, [day_key(lo)])
     store.advance(target, lo)
@@ -149,6 +157,25 @@ def load_sales_fact_incremental(spark: SparkSession, source_dir: str,
     return fact_days(spark, tgt, lo, hi)
 
 
+def load_sales_fact_range(spark: SparkSession, source_dir: str, start: str | None = None,
+                          end: str | None = None) -> DataFrame:
+    """Load all days from the checkpoint (or ``start``) up to ``end``, by default
+    the day after the latest order, in one pass; return the rows loaded."""
+    src = source_database(spark, source_dir, ORDER_TABLES)
+    tgt = run_database(spark, "star")
+    store = checkpoint_store(spark, tgt, source_dir)
+    first = day_range(store.next_day(FACT_TARGET, start))[0]
+    if end is None:
+        latest = read_table(spark, source_dir, "sales_order").agg(F.max("order_date")).first()[0]
+        last = first if latest is None else day_range(latest)[1]
+    else:
+        last = parse_checkpoint(end)
+    ensure_fact_table(spark, tgt, "by_day")
+    load_day_range(spark, src, tgt, store, last, start=first)
+    return read_declared(spark, tgt, SALES_ORDER_FACT).where(
+        F.col("date_key").between(day_key(first), day_key(last - dt.timedelta(days=1))))
+
+
 def load_day_range(spark: SparkSession, source_db: str, target_db: str,
                    store: CheckpointStore, end: str | dt.datetime,
                    target: str = FACT_TARGET, start: str | dt.datetime | None = None
@@ -161,9 +188,9 @@ def load_day_range(spark: SparkSession, source_db: str, target_db: str,
     first = day_range(store.next_day(target, start))[0]
     if first >= end:
         return LoadReport(target, {"days": 0})
-    lines = scan_catalog_table(spark, source_db, "sales_order_detail")
     orders = slice_days(scan_catalog_table(spark, source_db, "sales_order"), "order_date",
                         first, end)
+    lines = lines_of_orders(orders, scan_catalog_table(spark, source_db, "sales_order_detail"))
     fact = fact_from_joined(join_orders_lines(orders, lines))
     table = ensure_fact_table(spark, target_db, "by_day")
     keys = [day_key(first + dt.timedelta(days=i)) for i in range((end - first).days)]
@@ -277,6 +304,7 @@ def merge_order_changes(spark: SparkSession, table: str, changed_orders: DataFra
     new_days = new_rows.select("date_key").distinct()
     days = [r["date_key"] for r in old_days.unionByName(new_days).distinct().collect()]
     dated = [d for d in days if d is not None]
+    # The partition of undated orders changes like any day.
     # A literal list of days (bounded by the calendar) prunes the table's
     # partitions at planning time, so only affected days are read.
     kept = current.where(F.col("date_key").isin(dated))
@@ -287,13 +315,13 @@ def merge_order_changes(spark: SparkSession, table: str, changed_orders: DataFra
     # The new partitions are computed from the table itself: cut the lineage
     # before overwriting what it reads.
     merged = checkpointed(merged)
-    replace_days(merged, table, dated)
+    replace_days(merged, table, days)
 
 
 # ----------------------------------------------------------- nightly batch
 
 def run_nightly(spark: SparkSession, source_db: str, target_db: str,
-                store: CheckpointStore) -> list[tuple[str, int]]:
+                store: CheckpointStore, compact: bool = True) -> list[tuple[str, int]]:
     """Rebuild every dimension (replacing it), then load the next fact day.
 
     Steps run in order and the first failure stops the batch, so the fact
@@ -305,7 +333,7 @@ def run_nightly(spark: SparkSession, source_db: str, target_db: str,
         out.append((r.target, r.counts["rows_written"]))
     r = run_date_dim_load(spark, source_db, target_db, replace=True)
     out.append((r.target, r.counts["rows_written"]))
-    r = run_daily_fact_load(spark, source_db, target_db, store)
+    r = run_daily_fact_load(spark, source_db, target_db, store, compact=compact)
     out.append((r.target, r.counts["rows_written"]))
     return out
 

@@ -22,21 +22,26 @@ from starload.session import run_database
 from starload.sources.tables import read_table, table_location
 from starload.sources.warehouse import qualified
 
-def default_buckets(spark: SparkSession) -> int:
-    """Bucket count sized like the cluster's shuffle: the session's
-    ``spark.sql.shuffle.partitions``, at least 8."""
-    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+#: Buckets of the clustered fact. Tables that are joined bucket by bucket need the
+#: same number, so it doesn't follow the session; raise it with the size of the fact.
+BUCKETS = 64
+#: Files below this size are worth merging.
+SMALL_FILE_BYTES = 64 * 2 ** 20
 
 
-def write_bucketed_fact(fact: DataFrame, database: str, buckets: int | None = None,
+def write_bucketed_fact(fact: DataFrame, database: str, buckets: int = BUCKETS,
                         table: str = "sales_order_fact_clustered") -> str:
     """Write the fact as ``buckets`` buckets by product_id, each sorted by
-    date_key. A product holding a large share of lines makes one bucket
-    larger than the rest, but each write task still writes its own part of
-    it, so no task receives the whole bucket."""
-    buckets = buckets or default_buckets(fact.sparkSession)
+    date_key over all its files.
+
+    Rows are range-partitioned on their bucket and date first. A task then
+    holds a few whole buckets or a part of a large one (a product that is on
+    many lines), so there are at most as many files as tasks and buckets.
+    """
     name = qualified(database, table)
-    (fact.write.mode("overwrite").format("parquet")
+    bucket = F.pmod(F.hash("product_id"), F.lit(buckets))
+    (fact.repartitionByRange(bucket, "date_key", "order_id", "line_id")
+     .write.mode("overwrite").format("parquet")
      .bucketBy(buckets, "product_id").sortBy("date_key").saveAsTable(name))
     return name
 
@@ -50,7 +55,7 @@ def write_sorted_dimension(dim: DataFrame, database: str, spec: TableSpec) -> st
 
 
 def write_clustered_star(spark: SparkSession, database: str, fact: DataFrame,
-                         dims: dict[str, DataFrame], buckets: int | None = None) -> str:
+                         dims: dict[str, DataFrame], buckets: int = BUCKETS) -> str:
     """Write the clustered fact and every given dimension sorted by key."""
     for spec in DIMENSIONS:
         if spec.name in dims:
@@ -64,16 +69,29 @@ def data_files(df: DataFrame) -> int:
 
 
 def compact_days(spark: SparkSession, table: str, date_keys: list[str],
-                 max_files: int = 1) -> int:
+                 max_files: int = 1, small: int = SMALL_FILE_BYTES) -> int:
     """Compact the given ``date_key`` partitions that hold more than
-    ``max_files`` files; returns how many partitions were rewritten."""
-    rewritten = 0
-    for key in date_keys:
-        part = spark.table(table).where(F.col("date_key") == key)
-        if data_files(part) > max_files:
-            compact_table(spark, table, partitions=[key])
-            rewritten += 1
-    return rewritten
+    ``max_files`` files of under ``small`` bytes; returns how many partitions
+    were rewritten."""
+    files = spark.table(table).where(F.col("date_key").isin(date_keys)) \
+        .select("date_key", "_metadata.file_path", "_metadata.file_size").distinct() \
+        .where(F.col("file_size") < small)
+    crowded = [r["date_key"] for r in files.groupBy("date_key").count()
+               .where(F.col("count") > max_files).collect()]
+    if crowded:
+        compact_table(spark, table, partitions=crowded)
+    return len(crowded)
+
+
+def partition_stats(fact: DataFrame) -> DataFrame:
+    """Rows, files and bytes that a by-day table reads for each ``date_key``.
+
+    One pass over the files' row counts; nothing of the table changes.
+    """
+    files = fact.groupBy("date_key", "_metadata.file_path", "_metadata.file_size") \
+        .agg(F.count("*").alias("rows"))
+    return files.groupBy("date_key").agg(F.sum("rows").alias("rows"), F.count("*").alias("files"),
+                                         F.sum("file_size").alias("bytes"))
 
 
 def compact_table(spark: SparkSession, table: str, partitions: list[str] | None = None,
@@ -93,6 +111,8 @@ def compact_table(spark: SparkSession, table: str, partitions: list[str] | None
     if partitions is not None and part_cols:
         selected = current.where(F.col(part_cols[0]).isin(partitions))
     before = selected.count()
+    if not before:
+        return {"rows": 0, "files_after": 0}
     location = table_location(spark, table).rstrip("/")
     new_root = f"{location}/_compacted-{uuid.uuid4().hex[:12]}"
     # Range-partition on the sort key (plus a tiebreak, so one large day can
@@ -129,7 +149,7 @@ def compact_table(spark: SparkSession, table: str, partitions: list[str] | None
 
 
 def write_clustered_table(spark: SparkSession, source_dir: str,
-                          buckets: int | None = None) -> DataFrame:
+                          buckets: int = BUCKETS) -> DataFrame:
     """Write the star tables in their clustered layout; return the fact
     table read back (columns in declared order)."""
     def read(name: str) -> DataFrame:

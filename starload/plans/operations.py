@@ -8,8 +8,6 @@ constants state each result in SQL over the source tables.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ from starload.operators.mapping import select_fields as pick_fields
 from starload.plans.incremental import FACT_TARGET, checkpoint_store, run_daily_fact_load
 from starload.plans.reports import sales_fact
 from starload.plans.star import (ORDER_TABLES, SALES_FACT_SQL, build_customer_dim, build_date_dim,
-                                 build_product_dim, run_customer_dim_load, run_date_dim_load,
+                                 build_product_dim, build_supplier_dim, run_customer_dim_load, run_date_dim_load,
                                  run_fact_load, run_product_dim_load, run_supplier_dim_load,
                                  source_database)
 from starload.schemas import PRODUCT_DIM, STAR_TABLES
@@ -57,11 +55,12 @@ SINK_PARQUET_PARTITIONED_SQL = "SELECT * FROM flight_csv"
 
 
 def sink_parquet_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the flight rows as Snappy Parquet partitioned by yr, one file
-    per year folder, and read them back."""
+    """Append the flight rows as Snappy Parquet partitioned by yr, a large year
+    in several files, and read them back."""
     flights = read_table(spark, source_dir, "flight_csv")
     out = run_folder(spark, "flights-by-year")
-    write_parquet(flights, out, ["yr"], mode="append", compression="snappy")
+    write_parquet(flights, out, ["yr"], mode="append", compression="snappy",
+                  files_per_partition=None)
     return read_parquet(spark, out).select(*flights.columns)
 
 
@@ -99,8 +98,11 @@ REPARTITION_BY_COLUMNS_SQL = SALES_FACT_SQL
 
 
 def repartition_by_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact brought together by ship mode (equal values in one task)."""
-    return sales_fact(spark, source_dir).repartition("ship_mode")
+    """Write the fact by ship mode and read it back. Rows of a mode are brought
+    together first, so each folder gets few files; a large mode is split."""
+    fact, out = sales_fact(spark, source_dir), run_folder(spark, "fact-by-mode")
+    write_parquet(fact, out, ["ship_mode"], files_per_partition=None)
+    return read_parquet(spark, out, fact.schema).select(*fact.columns)
 
 
 # --------------------------------------------------------- star tables
@@ -191,24 +193,18 @@ def filter_partition(spark: SparkSession, source_dir: str) -> DataFrame:
     return keep_partition(read_table(spark, source_dir, "flight_csv"), "yr", "2015")
 
 
-SQL_TRANSFORM_SQL = f"""
-SELECT * FROM ({SALES_FACT_SQL})
-WHERE order_date >= TIMESTAMP '2016-03-01' AND order_date < TIMESTAMP '2016-03-02'
-"""
+SQL_TRANSFORM_SQL = SALES_FACT_SQL
 
-# The daily load's derivation as SQL over a joined frame.
-DAILY_DERIVATION = """
-SELECT a.order_id, CAST(a.site_id AS BIGINT) AS site_id, a.order_date,
-       date_format(a.order_date, 'yyyyMMdd') AS date_key, a.ship_mode, a.line_id,
-       a.line_number, a.quantity, a.product_id,
-       CAST(a.unit_price AS DECIMAL(10,2)) AS unit_price,
-       CAST(a.discount AS DECIMAL(10,2)) AS discount,
-       CAST(a.supply_cost AS DECIMAL(10,2)) AS supply_cost,
-       CAST(a.tax AS DECIMAL(10,2)) AS tax,
-       CAST(bround(a.quantity * a.unit_price, 2) AS DECIMAL(10,2)) AS extended_price,
-       CAST(bround(a.quantity * (a.unit_price - a.supply_cost), 2) AS DECIMAL(10,2)) AS profit
-FROM (SELECT * FROM {src}) a
-"""
+# The fact's columns derived in SQL from order lines that carry their order's columns.
+FACT_DERIVATION = """
+SELECT order_id, bigint(site_id) AS site_id, order_date,
+       date_format(order_date, 'yyyyMMdd') AS date_key, ship_mode, line_id, line_number, quantity,
+       product_id, {money}
+FROM {{lines}}
+""".format(money=",\n       ".join(f"CAST({value} AS DECIMAL(10,2)) AS {name}" for name, value in {
+    "unit_price": "unit_price", "discount": "discount", "supply_cost": "supply_cost", "tax": "tax",
+    "extended_price": "bround(unit_price * quantity, 2)",
+    "profit": "bround((unit_price - supply_cost) * quantity, 2)"}.items()))
 
 
 def run_sql(sql_text: str, **frames: DataFrame) -> DataFrame:
@@ -218,11 +214,10 @@ def run_sql(sql_text: str, **frames: DataFrame) -> DataFrame:
 
 
 def sql_transform(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One day of orders joined to lines, then derived by SQL text."""
-    lo, hi = day_range(dt.datetime(2016, 3, 1))
-    orders = slice_days(read_table(spark, source_dir, "sales_order"), "order_date", lo, hi)
-    joined = orders.join(read_table(spark, source_dir, "sales_order_detail"), "order_id")
-    return run_sql(DAILY_DERIVATION, src=joined)
+    """The order lines joined to their orders, then derived by SQL text."""
+    orders = read_table(spark, source_dir, "sales_order")
+    lines = read_table(spark, source_dir, "sales_order_detail")
+    return run_sql(FACT_DERIVATION, lines=orders.join(lines, "order_id"))
 
 
 # ------------------------------------------------------------------ joins
@@ -244,13 +239,14 @@ def join_inner_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 JOIN_STAR_BROADCAST_SQL = f"""
 WITH fact AS ({SALES_FACT_SQL})
 SELECT f.order_id, f.line_id, f.product_id, f.site_id, f.date_key, f.extended_price,
-       c.mktsegment, p.category_name, d.weekday
+       c.mktsegment, p.category_name, p.supplier_name, d.weekday
 FROM fact f
 JOIN (SELECT CAST(trunc(s.site_id) AS BIGINT) AS site_id, c.mktsegment
       FROM customer_site s JOIN customer_master c ON s.cust_id = c.cust_id) c
   ON f.site_id = c.site_id
-JOIN (SELECT p.product_id, k.category_name FROM product p
-      JOIN product_category k ON p.category_id = k.category_id) p ON f.product_id = p.product_id
+JOIN (SELECT p.product_id, k.category_name, s.name AS supplier_name FROM product p
+      JOIN product_category k ON p.category_id = k.category_id
+      JOIN supplier_master s ON p.supplier_id = s.supplier_id) p ON f.product_id = p.product_id
 JOIN (SELECT strftime(d, '%Y%m%d') AS date_key, dayname(d) AS weekday
       FROM (SELECT unnest(generate_series(min(CAST(order_date AS DATE)),
             max(CAST(order_date AS DATE)), INTERVAL 1 DAY)) AS d FROM sales_order)) d
@@ -266,12 +262,16 @@ def join_star_broadcast(spark: SparkSession, source_dir: str) -> DataFrame:
                               read_table(spark, source_dir, "customer_master"))
     pdim = build_product_dim(read_table(spark, source_dir, "product"),
                              read_table(spark, source_dir, "product_category"))
+    sdim = build_supplier_dim(read_table(spark, source_dir, "supplier_master")) \
+        .select("supplier_id", F.col("name").alias("supplier_name"))
     ddim = build_date_dim(spark, read_table(spark, source_dir, "sales_order"))
+    products = pdim.select("product_id", "category_name", "supplier_id") \
+        .join(sized_broadcast(sdim), "supplier_id").drop("supplier_id")
     out = (fact.join(sized_broadcast(cdim.select("site_id", "mktsegment")), "site_id")
-           .join(sized_broadcast(pdim.select("product_id", "category_name")), "product_id")
-           .join(F.broadcast(ddim.select("date_key", "weekday")), "date_key"))
+           .join(sized_broadcast(products), "product_id")
+           .join(sized_broadcast(ddim.select("date_key", "weekday")), "date_key"))
     return out.select("order_id", "line_id", "product_id", "site_id", "date_key",
-                      "extended_price", "mktsegment", "category_name", "weekday")
+                      "extended_price", "mktsegment", "category_name", "supplier_name", "weekday")
 
 
 # ------------------------------------------------------------- aggregates

@@ -24,7 +24,7 @@ from starload.schemas import (CUSTOMER_DIM, DATE_DIM, PRODUCT_DIM, SALES_ORDER_F
 from starload.session import run_database
 from starload.sources.tables import register_source_tables, scan_catalog_table
 from starload.sources.warehouse import (create_table, insert_rows, observed_count,
-                                        read_declared)
+                                        read_declared, replace_table)
 
 log = logging.getLogger(__name__)
 
@@ -279,8 +279,10 @@ def run_fact_load(spark: SparkSession, source_db: str, target_db: str) -> LoadRe
 
 def _dimension_load(spark: SparkSession, target_db: str, spec, df: DataFrame,
                     replace: bool) -> LoadReport:
-    target = create_table(spark, target_db, spec, replace=replace)
-    written = insert_rows(df, target)
+    if replace:
+        written = replace_table(df, target_db, spec)
+    else:
+        written = insert_rows(df, create_table(spark, target_db, spec, replace=False))
     report = LoadReport(spec.name, {"rows_written": observed_count(written)})
     log.info("%s load: %s", spec.name, report.counts)
     return report

@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Merge shuffle partitions up to the size below, not only down to one per core.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Saved lineage cuts go when nothing reads them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.bucketing.enabled": "true",

@@ -23,13 +23,19 @@ STATE_SCHEMA = struct_of(
 
 
 class CheckpointStore:
-    """Checkpoints kept in the catalog table ``<database>.<table>``."""
+    """Checkpoints kept in the catalog table ``<database>.<table>``.
 
-    def __init__(self, spark: SparkSession, database: str, table: str = "etl_checkpoint"):
+    With a ``location`` the records live in that folder, and a later session
+    whose catalog doesn't know the table opens them there.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, table: str = "etl_checkpoint",
+                 location: str | None = None):
         self.spark = spark
         self.name = f"`{database}`.`{table}`"
+        place = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({STATE_SCHEMA.toDDL()}) "
-                  "USING parquet")
+                  f"USING parquet{place}")
 
     def seed(self, records: DataFrame) -> None:
         """Copy checkpoint records (table_name, checkpoint, last_checkpoint,

@@ -9,6 +9,8 @@ order, since partition columns are stored last.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,14 +109,30 @@ def replace_day(df: DataFrame, table: str, date_key: str,
     return obs
 
 
-def replace_days(df: DataFrame, table: str, days: Iterable[str]) -> None:
+def empty_partition(spark: SparkSession, table: str, values: dict[str, object]) -> None:
+    """Replace one partition by no rows, then take it out of the catalog.
+
+    The rows go with the overwrite, so they don't come back when the folder is
+    discovered again. A partition that doesn't exist stays so.
+    """
+    spec = ", ".join(f"`{k}` = {'NULL' if v is None else repr(v)}" for k, v in values.items())
+    if not spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").limit(1).count():
+        return
+    columns = [f"`{c}`" for c in spark.table(table).columns if c not in values]
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
+              f"SELECT {', '.join(columns)} FROM {table} WHERE false")
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+
+
+def replace_days(df: DataFrame, table: str, days: Iterable[str | None]) -> None:
     """Replace several ``date_key`` partitions in one write.
 
-    ``df`` holds the new rows of exactly those days. Days in ``days`` with no
-    row in ``df`` are emptied; partitions of other days are untouched.
+    ``df`` holds the new rows of exactly those days; None is the day of rows
+    without a date. Days in ``days`` with no row in ``df`` are emptied;
+    partitions of other days are untouched.
     """
     spark = df.sparkSession
-    days = sorted(set(days))
+    days = set(days)
     if not days:
         return
     target = spark.table(table)
@@ -123,8 +141,8 @@ def replace_days(df: DataFrame, table: str, days: Iterable[str]) -> None:
     # Dynamic overwrite replaces only partitions present in the written rows;
     # the set of days written is gathered during the write (bounded by the
     # number of days), so the rows are not computed a second time.
-    obs = Observation(f"days_{abs(hash((table, tuple(days)))) % 10**8}")
-    observed = aligned.observe(obs, F.collect_set("date_key").alias("days"))
+    obs = Observation(f"days_{uuid.uuid4().hex}")
+    observed = aligned.observe(obs, F.collect_set(F.coalesce("date_key", F.lit(""))).alias("days"))
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -134,13 +152,57 @@ def replace_days(df: DataFrame, table: str, days: Iterable[str]) -> None:
         observed.hint("rebalance", "date_key").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
+    missing = days - {day or None for day in observed_days(obs)}
+    if not missing:
+        return
+    # The observation may be lost with the write's result; only days that
+    # really have no new rows are emptied.
+    dates = [d for d in missing if d is not None]
+    held = aligned.where(F.col("date_key").isin(dates) | (F.lit(None in missing)
+                                                          & F.col("date_key").isNull()))
+    full = {r[0] for r in held.select("date_key").distinct().collect()}
+    for day in sorted(missing - full, key=str):
+        empty_partition(spark, table, {"date_key": day})
+
+
+def observed_days(obs: Observation) -> list[str]:
+    """The days that a write reported, none if its report is missing."""
+    try:
+        return obs.get.get("days") or []
+    except Exception:   # the observed branch was pruned because it was empty
+        return []
+
+
+def replace_table(df: DataFrame, database: str, spec: TableSpec) -> Observation:
+    """Replace a whole table by ``df``; a failure leaves the old one in place.
+
+    The rows go to a new folder next to the old one, under the declared types,
+    and only then is the table pointed there.
+    """
+    spark = df.sparkSession
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    location = f"{database_location(spark, database)}/{spec.name}/{version}"
+    coming = TableSpec(f"{spec.name}_{uuid.uuid4().hex[:8]}", spec.columns, spec.key)
+    name = create_table(spark, database, coming, replace=False, location=location)
     try:
-        written = set(obs.get.get("days") or [])
-    except Exception:   # nothing was written
-        written = set()
-    for day in days:
-        if day not in written:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (date_key = '{day}')")
+        written = insert_rows(df, name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    point_table(spark, database, spec, location)
+    return written
+
+
+def database_location(spark: SparkSession, database: str) -> str:
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+
+
+def point_table(spark: SparkSession, database: str, spec: TableSpec, location: str) -> None:
+    """Let a table show the files in ``location``, creating it if need be."""
+    if spark.catalog.tableExists(f"{database}.{spec.name}"):
+        spark.sql(f"ALTER TABLE {qualified(database, spec.name)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(f"{database}.{spec.name}")
+    else:
+        create_table(spark, database, spec, replace=False, location=location)
 
 
 def observed_count(obs: Observation, default: int = 0) -> int:

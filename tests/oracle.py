@@ -12,7 +12,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("sales_order", "sales_order_detail", "customer_master", "customer_site", "product",
-          "product_category", "supplier_master", "flight_csv", "etl_checkpoint")
+          "product_category", "supplier_master", "flight_csv", "etl_checkpoint", "customer_site_version")
 
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

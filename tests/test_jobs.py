@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck_rows
-from starload.plans import audits, exports, extracts, incremental, layout, star
+from starload.plans import (audits, baskets, exports, extracts, flights, history, incremental,
+                            layout, star)
 from starload.plans.flights import VALIDATE_FLIGHT_CSV_SQL
 from starload.plans.reports import sales_fact
 from starload.plans.incremental import checkpoint_store
@@ -39,6 +40,10 @@ EXACT = [
     (audits.column_profile, audits.COLUMN_PROFILE_SQL),
     (audits.key_skew_report, audits.KEY_SKEW_REPORT_SQL),
     (audits.validate_flight_csv, VALIDATE_FLIGHT_CSV_SQL),
+    (flights.flight_csv_typed, flights.FLIGHT_CSV_TYPED_SQL),
+    (history.customer_dim_history, history.CUSTOMER_DIM_HISTORY_SQL),
+    (history.fact_site_as_of_order, history.FACT_SITE_AS_OF_ORDER_SQL),
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 

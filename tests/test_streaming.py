@@ -3,6 +3,7 @@ rows, and end where the batch jobs end."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from starload.operators.dedupe import latest_version
 from starload.operators.quality import late_rows
 from starload.plans.star import build_sales_fact
+from starload.schemas import SALES_ORDER_SCHEMA
 from starload.sources.tables import read_table
 from starload.streaming import aggregates, fact_ingest, new_files, rows, upserts
 
@@ -124,3 +126,21 @@ def test_new_file_conversion_stops_and_resumes_exactly_once(spark, tmp_path):
     assert got.where(F.col("month") == "City, 1").count() == 3
     assert got.where(F.col("dayofmonth") == "").count() == 15
     assert {r.yr for r in got.select("yr").collect()} == {2015}
+
+
+def test_stopped_upsert_is_replayed_whole(spark, tmp_path):
+    snap = str(tmp_path / "snap")
+    # Made-up order versions: order 1 changes in the second batch.
+    day = dt.datetime(2016, 1, 1)
+    batch = lambda rows: spark.createDataFrame(
+        [(i, 1.0, day, mode, day + dt.timedelta(days=v)) for i, mode, v in rows], SALES_ORDER_SCHEMA)
+    upserts.merge_into_snapshot(batch([(1, "A", 1), (2, "A", 1)]), 0, snap)
+    upserts.store_changes(batch([(1, "B", 2)]), 1, snap)
+    (tmp_path / "snap" / "changes" / "n=1" / "_SUCCESS").unlink()  # as if the write had stopped
+    modes = lambda: sorted((r.order_id, r.ship_mode) for r in upserts.read_snapshot(spark, snap).collect())
+    assert modes() == [(1, "A"), (2, "A")]
+    upserts.merge_into_snapshot(batch([(1, "B", 2)]), 1, snap)
+    assert modes() == [(1, "B"), (2, "A")]
+    assert upserts.fold_changes(spark, snap, most=1)
+    upserts.merge_into_snapshot(batch([(1, "old", 0), (3, "C", 1)]), 2, snap)
+    assert modes() == [(1, "B"), (2, "A"), (3, "C")]
