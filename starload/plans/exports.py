@@ -108,8 +108,8 @@ def export_day(spark: SparkSession, fact: DataFrame, day: dt.datetime, output: s
     rows = slice_days(fact.where(F.col("date_key") == day_key(lo)), "order_date", lo, hi) \
         .withColumns(date_parts("order_date"))
     obs = Observation(f"export_{lo:%Y%m%d}")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_parquet(rows, output, ["year", "month", "day"], mode="overwrite", dynamic=True,
+    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+    write_parquet(observed, output, ["year", "month", "day"], mode="overwrite", dynamic=True,
                   files_per_partition=None)
     written = observed_count(obs)
     values = {"year": lo.year, "month": lo.month, "day": lo.day}

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.operators.mapping import align_to
 from starload.schemas import SALES_ORDER_FACT, STAR_TABLES, TableSpec
@@ -118,9 +119,9 @@ def empty_partition(spark: SparkSession, table: str, values: dict[str, object])
     spec = ", ".join(f"`{k}` = {'NULL' if v is None else repr(v)}" for k, v in values.items())
     if not spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").limit(1).count():
         return
-    columns = [f"`{c}`" for c in spark.table(table).columns if c not in values]
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
-              f"SELECT {', '.join(columns)} FROM {table} WHERE false")
+    schema = StructType([f for f in spark.table(table).schema if f.name not in values])
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {{nothing}}",
+              nothing=spark.createDataFrame([], schema))
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
 
 

@@ -65,10 +65,10 @@ def _fact(spark, tiny, *days):
     return fact.where(F.col("date_key").isin(list(days)))
 
 
-def test_lost_report_of_a_write_drops_no_day(spark, tiny, monkeypatch):
+def test_lost_report_of_a_write_drops_no_day(spark, sf, monkeypatch):
     db = run_database(spark, "star")
     table = warehouse.ensure_fact_table(spark, db, "by_day")
-    rows = _fact(spark, tiny, "20160301", "20160302")
+    rows = _fact(spark, sf, "20160301", "20160302")
     warehouse.replace_days(rows, table, ["20160301", "20160302", "20160303"])
     count = spark.table(table).count()
     assert count == rows.count() > 0
@@ -117,9 +117,9 @@ def test_compacting_an_empty_table_by_day(spark):
     assert layout.compact_table(spark, table) == {"rows": 0, "files_after": 0}
 
 
-def test_daily_load_reads_only_lines_of_its_orders(spark, tiny):
-    orders = read_table(spark, tiny, "sales_order").where("order_date >= '2016-03-01' "
+def test_daily_load_reads_only_lines_of_its_orders(spark, sf):
+    orders = read_table(spark, sf, "sales_order").where("order_date >= '2016-03-01' "
                                                           "AND order_date < '2016-03-02'")
-    lines = incremental.lines_of_orders(orders, read_table(spark, tiny, "sales_order_detail"))
+    lines = incremental.lines_of_orders(orders, read_table(spark, sf, "sales_order_detail"))
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(order_id" in plan and "LessThanOrEqual(order_id" in plan
