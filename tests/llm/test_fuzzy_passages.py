@@ -59,5 +59,22 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark, monkeypatc
             assert abs(row["end_word"] - places[row["doc_id"]] - 90) <= 10
 
 
+def _prose(rng, n):
+    return [f"w{rng.randrange(30_000)}" for _ in range(n)]
+
+
+def _found(spark, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return fuzzy_passages.shared_passages(docs).collect()
+
+
+def test_a_passage_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(1)
+    passage = _prose(rng, 60)
+    parts = [passage[:30], passage[30:], passage, passage]
+    got = _found(spark, [_prose(rng, 40) + part + _prose(rng, 40) for part in parts])
+    assert [(r["doc_id"], r["start_word"], r["end_word"], r["other_doc_id"]) for r in got] == [(3, 40, 100, 2)]
+
+
 def test_empty_table(spark):
     assert fuzzy_passages.shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
