@@ -76,5 +76,13 @@ def test_a_passage_whose_parts_stand_in_earlier_documents(spark):
     assert [(r["doc_id"], r["start_word"], r["end_word"], r["other_doc_id"]) for r in got] == [(3, 40, 100, 2)]
 
 
+def test_an_exact_passage_beside_differing_words(spark):
+    rng = random.Random(2)
+    passage, phrase = _prose(rng, 60), _prose(rng, 9)
+    got = _found(spark, [_prose(rng, 40) + passage + _prose(rng, 20) + phrase + _prose(rng, 40)
+                         for _ in range(2)])
+    assert [(r["start_word"], r["end_word"], r["similarity"]) for r in got] == [(40, 100, 1.0)]
+
+
 def test_empty_table(spark):
     assert fuzzy_passages.shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
