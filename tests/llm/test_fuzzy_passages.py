@@ -84,5 +84,20 @@ def test_an_exact_passage_beside_differing_words(spark):
     assert [(r["start_word"], r["end_word"], r["similarity"]) for r in got] == [(40, 100, 1.0)]
 
 
+def test_short_passages_with_many_edits(spark):
+    rng = random.Random(3)
+    texts, copies = [], []
+    for i in range(300):
+        passage = _prose(rng, 50 + i % 21)
+        copy = list(passage)
+        for at in rng.sample(range(1, len(copy) - 1), int(len(copy) * (0.1, 0.15, 0.2)[i % 3])):
+            copy[at] = f"edit{rng.randrange(10 ** 6)}"
+        texts.append(_prose(rng, 60) + passage + _prose(rng, 60))
+        copies.append(_prose(rng, 30) + copy + _prose(rng, 60))
+    found = {(r["doc_id"], r["other_doc_id"]) for r in _found(spark, texts + copies)}
+    assert found <= {(300 + i, i) for i in range(300)}
+    assert len(found) >= 0.97 * 300
+
+
 def test_empty_table(spark):
     assert fuzzy_passages.shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
