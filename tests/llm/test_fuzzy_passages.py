@@ -99,5 +99,13 @@ def test_short_passages_with_many_edits(spark):
     assert len(found) >= 0.97 * 300
 
 
+def test_a_quotation_before_the_whole_passage(spark):
+    rng = random.Random(4)
+    passage = _prose(rng, 60)
+    got = _found(spark, [_prose(rng, 30) + passage + _prose(rng, 30),
+                         passage[:40] + _prose(rng, 70) + passage + _prose(rng, 70) + passage])
+    assert sorted((r["start_word"], r["end_word"]) for r in got) == [(110, 170), (240, 300)]
+
+
 def test_empty_table(spark):
     assert fuzzy_passages.shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
