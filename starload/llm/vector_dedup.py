@@ -34,6 +34,8 @@ CODES = 256
 #: Part of the sample's true links that the probed lists have to reach.
 PROBED_LINKS = 0.995
 MIN_PROBES = 4
+#: Part of the pairs right at the smallest cosine that they have to reach.
+PROBED_PAIRS = 0.96
 #: Rows of either side that one task compares at most.
 BLOCK = 4096
 
@@ -71,6 +73,27 @@ def closest(points: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def edge_depths(points: np.ndarray, home: np.ndarray, centroids: np.ndarray, min_cosine: float,
+                queries: int = 2048) -> np.ndarray:
+    """How many lists a vector or its partner has to probe to find the other, for
+    pairs made with exactly the smallest cosine.
+
+    The sample of a large table holds few such pairs or none. The vectors come from
+    all lists alike; each partner lies in the direction of another vector.
+    """
+    order = np.argsort(home, kind="stable")
+    starts = np.searchsorted(home[order], home[order])
+    chosen = order[np.lexsort((home[order], np.arange(len(order)) - starts))][:queries]
+    query = points[chosen]
+    toward = points[np.random.default_rng(7).permutation(len(points))[:len(query)]]
+    toward = toward - (toward * query).sum(1, keepdims=True) * query
+    size = np.linalg.norm(toward, axis=1, keepdims=True)
+    query, toward = query[size[:, 0] > 1e-6], (toward / np.maximum(size, 1e-6))[size[:, 0] > 1e-6]
+    other = min_cosine * query + np.sqrt(1 - min_cosine ** 2) * toward
+    mine, its = (closest(x, centroids, len(centroids)) for x in (query, other))
+    return np.minimum((mine == its[:, :1]).argmax(1), (its == mine[:, :1]).argmax(1)) + 1
+
+
 @dataclass
 class Quantiser:
     """Coarse centroids, one codebook per subspace, and how many lists to probe."""
@@ -83,7 +106,9 @@ class Quantiser:
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, min_cosine: float = MIN_COSINE) -> Quantiser:
         points = unit(sample)
-        centroids = k_means(points, lists)
+        # Vectors that the centroids were fitted to lie closer to them than others do.
+        held = np.arange(len(points)) % 8 == 0 if len(points) > 1000 else np.zeros(len(points), bool)
+        centroids = k_means(points[~held], lists)
         lists = len(centroids)
         ranked = closest(points, centroids, lists if lists <= 64 else 64)
         residuals = points - centroids[ranked[:, 0]]
@@ -98,6 +123,10 @@ class Quantiser:
             depths.append(np.where(found.any(1), found.argmax(1) + 1, lists)[start + q != x])
         depths = np.concatenate(depths)
         probes = int(np.quantile(depths, PROBED_LINKS, method="higher")) if len(depths) else 1
+        aside = held if held.any() else ~held
+        edge = edge_depths(points[aside], ranked[aside, 0], centroids, min_cosine)
+        if len(edge):
+            probes = max(probes, int(np.quantile(edge, PROBED_PAIRS, method="higher")))
         return cls(centroids, codebooks, cuts, min(lists, max(MIN_PROBES, probes)))
 
     def encode(self, points: np.ndarray, home: np.ndarray) -> np.ndarray:
@@ -182,7 +211,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     Vectors that are null or zero, or hold null or non-finite components, are
     linked with nothing; so are those of another length than most. Every link
     has a cosine of at least ``min_cosine`` in double precision; how many of
-    the true links are found depends on the lists probed (PROBED_LINKS). Rows
+    the true links are found depends on the lists probed (PROBED_LINKS, PROBED_PAIRS). Rows
     that repeat an id are vectors of their own.
     """
     spark = vectors.sparkSession

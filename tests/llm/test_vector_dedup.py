@@ -35,6 +35,19 @@ def test_links_and_groups(spark, monkeypatch, list_vectors, block):
     assert all(got[10_000 + i]["n_links"] == 0 and got[10_000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_probed_lists_reach_rare_pairs_at_the_threshold():
+    """The sample's only links are those of a tight group."""
+    rng = np.random.default_rng(8)
+    tight = rng.normal(size=64) + rng.normal(size=(300, 64)) * 0.001
+    quantiser = vector_dedup.Quantiser.fit(np.concatenate([rng.normal(size=(19_700, 64)), tight]), 2048)
+    one, aside = (vector_dedup.unit(rng.normal(size=(2_000, 64))) for _ in range(2))
+    aside = vector_dedup.unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    other = 0.9 * one + math.sqrt(1 - 0.9 ** 2) * aside
+    a, b = (vector_dedup.closest(x, quantiser.centroids, quantiser.probes) for x in (one, other))
+    reached = ((a == b[:, :1]).any(1) | (b == a[:, :1]).any(1)).mean()
+    assert reached >= 0.93, (quantiser.probes, reached)
+
+
 def test_no_usable_vector(spark):
     schema = "vec_id long, embedding array<double>"
     assert vector_dedup.link_vectors(spark.createDataFrame([], schema)).count() == 0
