@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.functions.dates import date_parts, day_key, day_range, parse_checkpoint
+from starload.functions.fingerprints import compare_groups
 from starload.operators.filters import filter_partition, slice_days
 from starload.plans.incremental import checkpoint_store, reload_days
 from starload.plans.star import ORDER_TABLES, SALES_FACT_SQL, run_fact_load, source_database
@@ -23,7 +24,7 @@ from starload.session import run_database, run_folder
 from starload.sources.checkpoints import CheckpointStore
 from starload.sources.files import (read_csv_header, read_csv_text, read_parquet, write_csv,
                                     write_parquet, write_single_parquet)
-from starload.sources.partitions import (add_partition, create_external_table,
+from starload.sources.partitions import (add_partition, add_partitions, create_external_table,
                                          partition_row_counts)
 from starload.sources.tables import read_table, scan_catalog_table, table_location
 from starload.sources.warehouse import (empty_partition, ensure_fact_table, observed_count,
@@ -141,6 +142,54 @@ def export_days(spark: SparkSession, fact: DataFrame, store: CheckpointStore, ou
     return done
 
 
+def _day_values(date_key: str) -> dict[str, int]:
+    """The export's partition of a ``yyyyMMdd`` day."""
+    return {"year": int(date_key[:4]), "month": int(date_key[4:6]), "day": int(date_key[6:])}
+
+
+def _exported_days(exported: DataFrame, days: list[str]) -> DataFrame:
+    """Rows of the given days, by conditions on the partition columns alone."""
+    months: dict[tuple[int, int], list[int]] = {}
+    for value in map(_day_values, days):
+        months.setdefault((value["year"], value["month"]), []).append(value["day"])
+    wanted = F.lit(False)
+    for (year, month), numbers in months.items():
+        wanted |= (F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(numbers)
+    return exported.where(wanted)
+
+
+def sync_export(spark: SparkSession, fact: DataFrame, output: str, table: str,
+                days: list[str] | None = None) -> DataFrame:
+    """Make the daily export hold the stored fact's dated rows again, after any changes.
+
+    Both are compared day by day through fingerprints, and only days that differ are
+    written: changed days replace their folder, new ones are registered, and days that
+    the fact no longer has are emptied and unregistered. The files of all other days
+    stay as they are. ``days`` (``yyyyMMdd``) limits the comparison, where it is known
+    which days can differ. Returns (date_key, rows_before, rows_after, status) per day.
+    """
+    stored = fact.where(F.col("date_key").isNotNull())
+    exported = spark.table(table)
+    if days is not None:
+        stored, exported = stored.where(F.col("date_key").isin(days)), _exported_days(exported, days)
+    # One row per calendar day.
+    compared = compare_groups(exported, stored, "date_key", SALES_ORDER_FACT.names).collect()
+    coming = [r["date_key"] for r in compared if r["status"] in ("added", "changed")]
+    if coming:
+        write_parquet(stored.where(F.col("date_key").isin(coming)).withColumns(date_parts("order_date")),
+                      output, ["year", "month", "day"], mode="overwrite", dynamic=True,
+                      files_per_partition=None)
+        add_partitions(spark, table, [
+            (v, f"{output.rstrip('/')}/year={v['year']}/month={v['month']}/day={v['day']}")
+            for v in map(_day_values, coming)])
+    for row in compared:
+        if row["status"] == "removed":
+            empty_partition(spark, table, _day_values(row["date_key"]))
+    spark.catalog.refreshTable(table)
+    return spark.createDataFrame(compared, "date_key string, rows_before long, rows_after long, "
+                                           "status string")
+
+
 def stored_days(spark: SparkSession, source_dir: str, database: str, first: dt.datetime,
                 days: int) -> DataFrame:
     """The fact table of ``database`` with ``days`` days loaded from the extract."""

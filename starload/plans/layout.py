@@ -3,9 +3,8 @@
 The fact is stored bucketed by ``product_id`` and sorted by ``date_key``
 inside each bucket, so grouping or joining on ``product_id`` reads the
 buckets in place with no shuffle of the fact. Dimensions are stored sorted
-by their key. Compaction rewrites small files into fewer, larger ones in a
-new folder and then switches the catalog to it, one partition at a time, so
-a reader of a partition sees either all old files or all new files.
+by their key. Compaction rewrites small files into fewer, larger ones. A reader
+of a partition sees either all old files or all new files.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from pyspark.sql import functions as F
 from starload.plans.star import (build_customer_dim, build_date_dim, build_product_dim,
                                  build_sales_fact, build_supplier_dim)
 from starload.schemas import DIMENSIONS, SALES_ORDER_FACT, TableSpec
-from starload.session import run_database
+from starload.session import checkpointed, run_database
 from starload.sources.tables import read_table, table_location
-from starload.sources.warehouse import qualified
+from starload.sources.warehouse import overwrite_partitions, qualified
 
 #: Buckets of the clustered fact. Tables that are joined bucket by bucket need the
 #: same number, so it doesn't follow the session; raise it with the size of the fact.
@@ -100,10 +99,11 @@ def compact_table(spark: SparkSession, table: str, partitions: list[str] | None
     """Rewrite a table (or some of its ``date_key`` partitions) into fewer,
     larger files sorted by ``sort_key``, keeping every row.
 
-    The new files go to a fresh folder; the row count of the new files is
-    checked against the old before the catalog is switched, partition by
-    partition (or table-wide when unpartitioned). Old files are left in
-    place for readers still using them.
+    Partitions keep their folders, so a session that finds the table by its files
+    reads the compacted ones and whatever is written after them. A partition's new
+    files are written aside and take the place of its old ones at once. A table
+    without partitions gets a new folder, and its old files stay for readers still
+    using them. Row counts before and after are compared.
     """
     current = spark.table(table)
     part_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
@@ -113,41 +113,39 @@ def compact_table(spark: SparkSession, table: str, partitions: list[str] | None
     before = selected.count()
     if not before:
         return {"rows": 0, "files_after": 0}
-    location = table_location(spark, table).rstrip("/")
-    new_root = f"{location}/_compacted-{uuid.uuid4().hex[:12]}"
     # Range-partition on the sort key (plus a tiebreak, so one large day can
     # still be split between tasks): each output file holds one contiguous,
     # sorted key range, and adaptive execution merges small ranges.
     keys = part_cols + [sort_key] + [c for c in ("product_id", "line_id")
                                       if c in selected.columns and c not in part_cols]
-    if target_files:
-        shaped = selected.repartitionByRange(target_files, *keys).sortWithinPartitions(*keys)
-    else:
-        shaped = selected.orderBy(*keys)
-    writer = shaped.write.mode("errorifexists").format("parquet")
-    if part_cols:
-        writer = writer.partitionBy(*part_cols)
-    writer.save(new_root)
-    after = spark.read.parquet(new_root).count()
-    if after != before:
-        raise RuntimeError(f"compaction of {table} changed the row count: {before} -> {after}")
+
+    def shaped(rows: DataFrame) -> DataFrame:
+        if target_files:
+            return rows.repartitionByRange(target_files, *keys).sortWithinPartitions(*keys)
+        return rows.orderBy(*keys)
+
     if part_cols:
-        col = part_cols[0]
-        values = [r[0] for r in spark.read.parquet(new_root).select(col).distinct().collect()]
-        for v in values:
-            spec = ("NULL" if v is None else f"'{v}'")
-            folder = "__HIVE_DEFAULT_PARTITION__" if v is None else v
-            spark.sql(f"ALTER TABLE {table} PARTITION ({col} = {spec}) "
-                      f"SET LOCATION '{new_root}/{col}={folder}'")
+        # The partitions are computed from themselves: cut the lineage first.
+        overwrite_partitions(shaped(checkpointed(selected)), table)
     else:
+        new_root = f"{table_location(spark, table).rstrip('/')}/_compacted-{uuid.uuid4().hex[:12]}"
+        shaped(selected).write.mode("errorifexists").format("parquet").save(new_root)
+        _same_count(table, before, spark.read.parquet(new_root).count())
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_root}'")
     spark.catalog.refreshTable(table)
     compacted = spark.table(table)
     if partitions is not None and part_cols:
         compacted = compacted.where(F.col(part_cols[0]).isin(partitions))
+    after = compacted.count()
+    _same_count(table, before, after)
     return {"rows": after, "files_after": data_files(compacted)}
 
 
+def _same_count(table: str, before: int, after: int) -> None:
+    if after != before:
+        raise RuntimeError(f"compaction of {table} changed the row count: {before} -> {after}")
+
+
 def write_clustered_table(spark: SparkSession, source_dir: str,
                           buckets: int = BUCKETS) -> DataFrame:
     """Write the star tables in their clustered layout; return the fact

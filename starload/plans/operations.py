@@ -195,16 +195,25 @@ def filter_partition(spark: SparkSession, source_dir: str) -> DataFrame:
 
 SQL_TRANSFORM_SQL = SALES_FACT_SQL
 
-# The fact's columns derived in SQL from order lines that carry their order's columns.
+# The fact's columns, from order lines that carry their order's columns.
 FACT_DERIVATION = """
-SELECT order_id, bigint(site_id) AS site_id, order_date,
-       date_format(order_date, 'yyyyMMdd') AS date_key, ship_mode, line_id, line_number, quantity,
-       product_id, {money}
-FROM {{lines}}
-""".format(money=",\n       ".join(f"CAST({value} AS DECIMAL(10,2)) AS {name}" for name, value in {
-    "unit_price": "unit_price", "discount": "discount", "supply_cost": "supply_cost", "tax": "tax",
-    "extended_price": "bround(unit_price * quantity, 2)",
-    "profit": "bround((unit_price - supply_cost) * quantity, 2)"}.items()))
+SELECT order_id,
+       CAST(site_id AS BIGINT) AS site_id,
+       order_date,
+       date_format(order_date, 'yyyyMMdd') AS date_key,
+       ship_mode,
+       line_id,
+       line_number,
+       quantity,
+       product_id,
+       CAST(unit_price AS DECIMAL(10,2)) AS unit_price,
+       CAST(discount AS DECIMAL(10,2)) AS discount,
+       CAST(supply_cost AS DECIMAL(10,2)) AS supply_cost,
+       CAST(tax AS DECIMAL(10,2)) AS tax,
+       CAST(bround(quantity * unit_price, 2) AS DECIMAL(10,2)) AS extended_price,
+       CAST(bround(quantity * (unit_price - supply_cost), 2) AS DECIMAL(10,2)) AS profit
+FROM {lines}
+"""
 
 
 def run_sql(sql_text: str, **frames: DataFrame) -> DataFrame:

@@ -144,15 +144,9 @@ def replace_days(df: DataFrame, table: str, days: Iterable[str | None]) -> None:
     # number of days), so the rows are not computed a second time.
     obs = Observation(f"days_{uuid.uuid4().hex}")
     observed = aligned.observe(obs, F.collect_set(F.coalesce("date_key", F.lit(""))).alias("days"))
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        # Rows of a day gather in few tasks (one file each); a day too large
-        # for one task is split by adaptive rebalancing.
-        observed.hint("rebalance", "date_key").write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    # Rows of a day gather in few tasks (one file each); a day too large
+    # for one task is split by adaptive rebalancing.
+    overwrite_partitions(observed.hint("rebalance", "date_key"), table)
     missing = days - {day or None for day in observed_days(obs)}
     if not missing:
         return
@@ -166,6 +160,18 @@ def replace_days(df: DataFrame, table: str, days: Iterable[str | None]) -> None:
         empty_partition(spark, table, {"date_key": day})
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions that ``df`` has rows of, and no others. Columns are
+    those of the table, in its order."""
+    spark, key = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def observed_days(obs: Observation) -> list[str]:
     """The days that a write reported, none if its report is missing."""
     try:
