@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.functions.dates import date_parts, day_key, day_range, parse_checkpoint
-from starload.functions.fingerprints import compare_groups
+from starload.functions.fingerprints import compare_groups, fingerprint
 from starload.operators.filters import filter_partition, slice_days
 from starload.plans.incremental import checkpoint_store, reload_days
 from starload.plans.star import ORDER_TABLES, SALES_FACT_SQL, run_fact_load, source_database
-from starload.schemas import SALES_ORDER_FACT
+from starload.schemas import SALES_ORDER_FACT, SOURCE_SCHEMAS_DDL, SOURCE_TABLES, struct_of
 from starload.session import run_database, run_folder
 from starload.sources.checkpoints import CheckpointStore
 from starload.sources.files import (read_csv_header, read_csv_text, read_parquet, write_csv,
@@ -247,6 +247,52 @@ def export_table(spark: SparkSession, source_dir: str, table: str = "customer_si
     return export_table_csv(spark, src, table, run_folder(spark, "table-export"))
 
 
+def export_database(spark: SparkSession, database: str, pattern: str, root: str) -> DataFrame:
+    """Write every table of a database whose name is like ``pattern`` as header CSV
+    under ``root/database/table``, and check each by reading it back.
+
+    Each table's folder must be new. Values are written in their text form; line breaks,
+    quotes and commas stay inside their value, and nulls differ from empty texts. The
+    rows read back are compared with the source's, copies counted, and a difference
+    fails the export. Returns (table_name, column_count, row_count, null_count).
+    """
+    tables = spark.sql(f"SHOW TABLES IN `{database}`").where(
+        ~F.col("isTemporary") & F.col("tableName").like(pattern)).collect()
+    out = []
+    for table in sorted(row["tableName"] for row in tables):
+        source = scan_catalog_table(spark, database, table)
+        texts = source.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in source.columns])
+        path = f"{root.rstrip('/')}/{database}/{table}"
+        write_csv(texts, path, files=None, mode="errorifexists")
+        back = read_csv_text(spark, path, source.columns, multiline=True)
+        written, found = _content(texts), _content(back)
+        if written != found:
+            raise RuntimeError(f"the export of {database}.{table} differs from it: {written} -> {found}")
+        out.append((table, len(source.columns), found["rows"], found["nulls"]))
+    return spark.createDataFrame(out, "table_name string, column_count int, row_count long, "
+                                      "null_count long")
+
+
+def _content(df: DataFrame) -> dict:
+    """Rows, null values and fingerprint of a table, in one pass."""
+    nulls = sum((F.col(f"`{c}`").isNull().cast("long") for c in df.columns), F.lit(0))
+    return df.agg(F.count("*").alias("rows"), F.coalesce(F.sum(nulls), F.lit(0)).alias("nulls"), *[
+        total.alias(name) for name, total in fingerprint(df.columns).items()]).first().asDict()
+
+
+#: Columns, rows and null values of every source table.
+EXPORT_SOURCE_DATABASE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name, {len(columns)}::INT AS column_count, count(*)::BIGINT AS row_count,
+       ({' + '.join(f'count(*) - count({c})' for c in columns)})::BIGINT AS null_count FROM {table}
+""" for table, columns in ((t, struct_of(SOURCE_SCHEMAS_DDL[t]).names) for t in SOURCE_TABLES))
+
+
+def export_source_database(spark: SparkSession, source_dir: str, pattern: str = "%") -> DataFrame:
+    """Export all tables of the operational extract, checked."""
+    return export_database(spark, source_database(spark, source_dir), pattern,
+                           run_folder(spark, "database-export"))
+
+
 def sink_parquet_single_file(spark: SparkSession, source_dir: str, table: str = "product"
                              ) -> DataFrame:
     """Write a whole table as exactly one Parquet file and read it back."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans.star import (build_customer_dim, build_date_dim, build_product_dim,
@@ -26,6 +26,9 @@ from starload.sources.warehouse import overwrite_partitions, qualified
 BUCKETS = 64
 #: Files below this size are worth merging.
 SMALL_FILE_BYTES = 64 * 2 ** 20
+#: Files of the layout by two keys. Fewer than the least couldn't separate both keys.
+LEAST_FILES = 128
+ROWS_PER_FILE = 4_000_000
 
 
 def write_bucketed_fact(fact: DataFrame, database: str, buckets: int = BUCKETS,
@@ -146,6 +149,48 @@ def _same_count(table: str, before: int, after: int) -> None:
         raise RuntimeError(f"compaction of {table} changed the row count: {before} -> {after}")
 
 
+def interleaved(columns: list[Column], bits: int) -> Column:
+    """One number from several small ones, taking a bit of each in turn, highest first."""
+    out = F.lit(0).cast("long")
+    for bit in reversed(range(bits)):
+        for column in columns:
+            out = F.shiftleft(out, 1).bitwiseOR(F.shiftright(column, bit).bitwiseAND(F.lit(1)))
+    return out
+
+
+def write_two_key_fact(fact: DataFrame, database: str, files: int | None = None,
+                       table: str = "sales_order_fact_two_keys", bits: int = 6) -> str:
+    """Write the fact so that few files hold any one product, and few any one day.
+
+    Products and days are each cut into ranges of about equal numbers of rows, and rows
+    are sorted by the interleaved bits of both range numbers: a file covers a small
+    block of products and days. Rows without a product or day stand first. ``files``
+    defaults to one per ``ROWS_PER_FILE`` rows, at least ``LEAST_FILES``. Readers that
+    filter on either column skip the other files by the bounds in their footers.
+    """
+    name = qualified(database, table)
+    keys = {"product_id": F.col("product_id").cast("double"), "date_key": F.col("date_key").cast("double")}
+    numbers = fact.select(*[value.alias(key) for key, value in keys.items()])
+    steps = [i / 2 ** bits for i in range(1, 2 ** bits)]
+    borders = numbers.approxQuantile(list(keys), steps, 1 / 2 ** (bits + 3))
+    # The number of borders at or below a value; a value on many rows takes up several.
+    ranges = [F.coalesce(F.size(F.filter(F.lit(found), lambda b, v=value: b <= v)), F.lit(0))
+              if found else F.lit(0) for value, found in zip(keys.values(), borders)]
+    files = files or max(LEAST_FILES, fact.count() // ROWS_PER_FILE)
+    place = [interleaved(ranges, bits), F.col("product_id"), F.col("date_key"), F.xxhash64("order_id", "line_id")]
+    (fact.repartitionByRange(files, *place).sortWithinPartitions("product_id", "date_key")
+     .write.mode("overwrite").format("parquet").saveAsTable(name))
+    return name
+
+
+def write_fact_two_key_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact by product and day alike; return it with each row's file."""
+    fact = checkpointed(build_sales_fact(read_table(spark, source_dir, "sales_order"),
+                                         read_table(spark, source_dir, "sales_order_detail")))
+    name = write_two_key_fact(fact, run_database(spark, "two_keys"))
+    return spark.table(name).select(*SALES_ORDER_FACT.names, F.col("_metadata.file_name").alias("data_file"))
+
+
 def write_clustered_table(spark: SparkSession, source_dir: str,
                           buckets: int = BUCKETS) -> DataFrame:
     """Write the star tables in their clustered layout; return the fact

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 # A null marker that never occurs in data, so an empty quoted field reads
 # back as an empty string rather than null.
-_NO_NULL_TEXT = "\u0000"
+_NO_NULL_TEXT = "\u0001\u0001"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -31,24 +31,26 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_csv_header(spark: SparkSession, path: str, schema: T.StructType | None = None
-                    ) -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                    multiline: bool = False) -> DataFrame:
     """Read a CSV tree by header: names from the header, values as text,
     ``col=value`` folders as typed partition columns.
 
     With ``enforceSchema`` off, every file's header is checked against the
     schema, so files whose columns differ in name or order fail the read.
+    ``multiline`` keeps line breaks inside quotes; a file is then read by one task.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multiline)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str],
+                  multiline: bool = False) -> DataFrame:
     """Read header CSV with the given columns, all as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return read_csv_header(spark, path, schema)
+    return read_csv_header(spark, path, schema, multiline)
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = 1, mode: str = "append",
