@@ -25,8 +25,9 @@ from starload.plans.star import (CUSTOMER_DIM_SQL, DATE_DIM_SQL, ORDER_TABLES,
                                  run_customer_dim_load, run_date_dim_load, run_product_dim_load,
                                  run_supplier_dim_load, source_database)
 from starload.schemas import SALES_ORDER_FACT
-from starload.session import checkpointed, run_database
+from starload.session import checkpointed, run_database, run_folder
 from starload.sources.checkpoints import CheckpointStore
+from starload.sources.claims import LEASE_SECONDS, Claim, Claimed
 from starload.sources.tables import read_table, scan_catalog_table
 from starload.sources.warehouse import (ensure_fact_table, observed_count, read_declared,
                                         replace_day, replace_days)
@@ -34,6 +35,8 @@ from starload.sources.warehouse import (ensure_fact_table, observed_count, read_
 log = logging.getLogger(__name__)
 
 FACT_TARGET = "sales_order_fact"
+#: Days that a range load writes together. A stop repeats this many at most.
+DAYS_PER_WRITE = 56
 
 # Expected rows of the daily jobs for the stored checkpoint 2016-03-01, as SQL
 # over the source tables.
@@ -180,10 +183,14 @@ def load_day_range(spark: SparkSession, source_db: str, target_db: str,
                    store: CheckpointStore, end: str | dt.datetime,
                    target: str = FACT_TARGET, start: str | dt.datetime | None = None
                    ) -> LoadReport:
-    """Load every day from the checkpoint (or ``start``) up to ``end`` in one
-    pass over the lines: one join, one write replacing each day's partition,
-    then one checkpoint record per day. Gives the same rows as loading the
-    days one by one, with one scan of the lines instead of one per day."""
+    """Load every day from the checkpoint (or ``start``) up to ``end`` with one
+    scan of the lines.
+
+    The range is joined once and set aside in order of its days. Then some weeks at a
+    time replace their days in the fact, and after each such write the checkpoint moves
+    on day by day. A run that stops is resumed from the first day not yet written. The
+    rows are those of loading the days one by one.
+    """
     end = end if isinstance(end, dt.datetime) else parse_checkpoint(end)
     first = day_range(store.next_day(target, start))[0]
     if first >= end:
@@ -191,12 +198,35 @@ def load_day_range(spark: SparkSession, source_db: str, target_db: str,
     orders = slice_days(scan_catalog_table(spark, source_db, "sales_order"), "order_date",
                         first, end)
     lines = lines_of_orders(orders, scan_catalog_table(spark, source_db, "sales_order_detail"))
-    fact = fact_from_joined(join_orders_lines(orders, lines))
+    aside = run_folder(spark, "fact-range")
+    fact_from_joined(join_orders_lines(orders, lines)) \
+        .repartitionByRange("date_key", "line_id").sortWithinPartitions("date_key").write.parquet(aside)
+    fact = spark.read.parquet(aside)
     table = ensure_fact_table(spark, target_db, "by_day")
-    keys = [day_key(first + dt.timedelta(days=i)) for i in range((end - first).days)]
-    replace_days(fact, table, keys)
-    store.advance_days(target, first, end)
-    return LoadReport(target, {"days": len(keys)})
+    day = first
+    while day < end:
+        stop = min(end, day + dt.timedelta(days=DAYS_PER_WRITE))
+        keys = [day_key(day + dt.timedelta(days=i)) for i in range((stop - day).days)]
+        replace_days(fact.where(F.col("date_key").between(keys[0], keys[-1])), table, keys)
+        day = store.advance_days(target, day, stop)
+    return LoadReport(target, {"days": (end - first).days})
+
+
+def run_claimed_fact_load(spark: SparkSession, source_db: str, target_db: str,
+                          store: CheckpointStore, claims: str, day: dt.datetime | None = None,
+                          target: str = FACT_TARGET, lease: float = LEASE_SECONDS) -> LoadReport:
+    """Load the checkpoint day unless another run is at it.
+
+    ``claims`` is a folder that all runs share. Of runs started at once, one loads the
+    day; the others raise ``Claimed``, which names the day, and load nothing. That
+    includes a run that read the checkpoint (``day``) before another run moved it. The
+    claim of a run that broke off can be taken over after ``lease`` seconds.
+    """
+    day = store.next_day(target, day)
+    with Claim(spark, claims, f"{target}-{day:%Y-%m-%d}", lease) as claim:
+        if store.next_day(target) != day:
+            raise Claimed(f"{claim.name} was loaded by another run")
+        return run_daily_fact_load(spark, source_db, target_db, store, target, day)
 
 
 def backfill_days(spark: SparkSession, source_db: str, target_db: str, store: CheckpointStore,

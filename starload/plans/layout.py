@@ -174,8 +174,8 @@ def write_two_key_fact(fact: DataFrame, database: str, files: int | None = None,
     steps = [i / 2 ** bits for i in range(1, 2 ** bits)]
     borders = numbers.approxQuantile(list(keys), steps, 1 / 2 ** (bits + 3))
     # The number of borders at or below a value; a value on many rows takes up several.
-    ranges = [F.coalesce(F.size(F.filter(F.lit(found), lambda b, v=value: b <= v)), F.lit(0))
-              if found else F.lit(0) for value, found in zip(keys.values(), borders)]
+    ranges = [sum((F.when(value >= border, 1).otherwise(0) for border in found), F.lit(0))
+              for value, found in zip(keys.values(), borders)]
     files = files or max(LEAST_FILES, fact.count() // ROWS_PER_FILE)
     place = [interleaved(ranges, bits), F.col("product_id"), F.col("date_key"), F.xxhash64("order_id", "line_id")]
     (fact.repartitionByRange(files, *place).sortWithinPartitions("product_id", "date_key")

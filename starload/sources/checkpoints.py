@@ -49,6 +49,8 @@ class CheckpointStore:
          .write.insertInto(self.name))
 
     def history(self) -> DataFrame:
+        # Other sessions write here too, and this one may remember an older list of files.
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def current(self) -> DataFrame:
