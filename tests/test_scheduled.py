@@ -123,3 +123,87 @@ def test_daily_load_reads_only_lines_of_its_orders(spark, sf):
     lines = incremental.lines_of_orders(orders, read_table(spark, sf, "sales_order_detail"))
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(order_id" in plan and "LessThanOrEqual(order_id" in plan
+
+
+def test_later_session_reads_compacted_days_and_later_writes(spark, sf):
+    """A day is compacted, then written again; each session finds the tables by their files."""
+    folder = run_folder(spark, "compacted")
+    first = _database()
+    scheduled.open_star(spark, first, folder)
+    table = warehouse.qualified(first, SALES_ORDER_FACT.name)
+    rows = _fact(spark, sf, "20160301", "20160302")
+    warehouse.insert_rows(rows.repartition(6), table)
+    report = layout.compact_table(spark, table, partitions=["20160301"])
+    assert report["rows"] == rows.where("date_key = '20160301'").count() > 0
+    assert report["files_after"] == 1
+    second = _database()
+    scheduled.open_star(spark, second, folder)
+    kept = warehouse.read_declared(spark, second, SALES_ORDER_FACT)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rows.collect()))
+    warehouse.replace_day(rows.where("date_key = '20160301'").limit(2),
+                          warehouse.qualified(second, SALES_ORDER_FACT.name), "20160301")
+    third = _database()
+    scheduled.open_star(spark, third, folder)
+    days = warehouse.read_declared(spark, third, SALES_ORDER_FACT).groupBy("date_key").count()
+    assert dict(map(tuple, days.collect())) == {
+        "20160301": 2, "20160302": rows.where("date_key = '20160302'").count()}
+
+
+def test_stopped_range_load_resumes_at_the_first_unfinished_day(spark, tiny, monkeypatch):
+    monkeypatch.setattr(incremental, "DAYS_PER_WRITE", 5)
+    source = star.source_database(spark, tiny, star.ORDER_TABLES)
+    name = run_database(spark, "star")
+    store = incremental.checkpoint_store(spark, name, tiny)
+    write, written = incremental.replace_days, []
+
+    def stop_at_third(rows, table, keys):
+        if len(written) == 2:
+            raise SystemError("stopped")
+        written.append(keys)
+        write(rows, table, keys)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental, "replace_days", stop_at_third)
+        with pytest.raises(SystemError):
+            incremental.load_day_range(spark, source, name, store, "2016-03-15")
+    assert store.next_day(incremental.FACT_TARGET) == dt.datetime(2016, 3, 11)
+    report = incremental.load_day_range(spark, source, name, store, "2016-03-15")
+    assert report.counts["days"] == 4
+    assert_same_rows(warehouse.read_declared(spark, name, SALES_ORDER_FACT),
+                     incremental.BACKFILL_FACT_SQL, tiny)
+
+
+def _run(capsys, *arguments: str) -> str:
+    from starload.__main__ import main
+    assert main([*arguments, "--database", _database()]) == 0
+    return capsys.readouterr().out
+
+
+def test_command_line_goes_on_from_run_to_run(spark, tiny, capsys):
+    """Every run has an empty catalog, as in a session of its own."""
+    stored = ("--folder", run_folder(spark, "command-line"))
+    source = ("--source", tiny)
+    assert "2016-03-01 00:00:00" in _run(capsys, "history", *stored, *source)
+    assert "2015-06-14" in _run(capsys, "export-day", *stored)
+    second = _run(capsys, "export-day", *stored)
+    assert "2015-06-15" in second and "2015-06-14" not in second
+    assert "2015-06-17" in _run(capsys, "export-day", *stored, "--end", "2015-06-18")
+    assert "rows_written" in _run(capsys, "day", *stored, *source)
+    assert "2016-03-04 00:00:00" in _run(capsys, "backfill", *stored, *source, "--end", "2016-03-04")
+    # Exports don't run ahead of the fact.
+    assert "2016-03-03" in _run(capsys, "export-day", *stored, "--end", "2016-06-01")
+    assert "2016-03-04" not in _run(capsys, "export-day", *stored)
+    assert "changed" not in _run(capsys, "sync-export", *stored)
+    assert "sales_order" in _run(capsys, "export-database", *source, *stored)
+
+
+def test_two_key_layout_separates_products_and_days(spark, sf):
+    rows = layout.write_fact_two_key_layout(spark, sf)
+    assert_same_rows(rows.drop("data_file"), star.SALES_FACT_SQL, sf)
+    held = rows.selectExpr("data_file", "product_id", "double(date_key) AS day").toPandas()
+    files = held.groupby("data_file")
+    assert files.size().max() <= 2 * len(held) / files.ngroups
+    for key in ("product_id", "day"):
+        low, high, sizes = files[key].min(), files[key].max(), held[key].value_counts()
+        for value in sizes.index[sizes <= 0.02 * len(held)]:
+            assert ((low <= value) & (value <= high)).mean() <= 0.25

@@ -12,6 +12,7 @@ from starload.operators.dedupe import latest_version
 from starload.operators.quality import late_rows
 from starload.plans.star import build_sales_fact
 from starload.schemas import SALES_ORDER_SCHEMA
+from starload.session import run_folder
 from starload.sources.tables import read_table
 from starload.streaming import aggregates, fact_ingest, new_files, rows, upserts
 
@@ -144,3 +145,25 @@ def test_stopped_upsert_is_replayed_whole(spark, tmp_path):
     assert upserts.fold_changes(spark, snap, most=1)
     upserts.merge_into_snapshot(batch([(1, "old", 0), (3, "C", 1)]), 2, snap)
     assert modes() == [(1, "B"), (2, "A"), (3, "C")]
+
+
+def test_orders_without_lines_are_reported_once_their_wait_is_over(spark):
+    """Made-up orders; the second run goes on where the first stopped."""
+    from starload.streaming import missing_lines as m
+    day = lambda n: dt.datetime(2016, 5, 1) + dt.timedelta(days=n)
+    folders = {run_folder(spark, "orders"): m.ORDERS, run_folder(spark, "lines"): m.LINES}
+    (orders, seen), (lines, came) = folders.items()
+    out, checkpoint = run_folder(spark, "out"), run_folder(spark, "progress")
+    add = lambda folder, rows, schema: spark.createDataFrame(rows, schema).coalesce(1) \
+        .write.mode("append").parquet(folder)
+    report = lambda: sorted(r[0] for r in m.report_orders_without_lines(spark, orders, lines, out, checkpoint).collect())
+    # 1 has a line in time, 2 has one too late, 3 has none, 4 is not settled yet.
+    add(orders, [(1, day(0)), (2, day(0)), (3, day(1))], seen)
+    add(lines, [(1, day(3)), (1, day(3))], came)
+    assert report() == []
+    add(orders, [(4, day(9))], seen)
+    add(lines, [(2, day(8)), (8, day(9))], came)
+    assert report() == [2, 3]
+    m.tell_time(spark, folders, day(30))
+    assert report() == [2, 3, 4]
+    assert report() == [2, 3, 4]
