@@ -197,7 +197,8 @@ def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     paths = uses.groupBy("lang", "term").agg(
         F.sort_array(F.collect_list(F.struct("source", "share", "unused"))).alias("path")) \
         .groupBy("lang", "path").agg(F.count("*").alias("terms"))
-    both = paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path") \
+    # Two steps from the root are enough to deal out the tree, and small to sample.
+    both = paths.repartitionByRange("lang", F.slice("path", 1, 2)).sortWithinPartitions("lang", "path") \
         .mapInArrow(shared_uses, "lang string, source string, other string, amount long")
     once = alone.union(both)
     pairs = unused.union(once).union(once.select("lang", "other", "source", "amount")) \
