@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from starload.llm.common import fresh, read_table, ship_package, text_chunks
+from starload.llm.common import fresh, read_table, release_memory, ship_package, text_chunks
 
 #: How a text is split into words before merging (the usual pattern of byte-level vocabularies).
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -191,6 +191,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text",
     shared = _Vocabulary(docs.sparkSession, vocabulary, pattern)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in text_chunks(batches, text, 2_000_000):
             ids = _codec(shared).encode(_texts(batch, text))
             offsets = np.cumsum([0, *(len(b) // 4 for b in ids)], dtype=np.int32)

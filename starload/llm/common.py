@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterable, Iterator
 from io import BytesIO
 from pathlib import Path
@@ -71,6 +73,19 @@ class WorkTables:
             target.getFileSystem(conf).delete(target, True)
 
 
+def release_memory() -> None:
+    """Give a Python worker's freed memory back to the system.
+
+    Workers live on between tasks. Without this, what an earlier step had used stays
+    with them and is missing in the next.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def fresh(df: DataFrame, *names: str) -> list[str]:
     """Column names like ``names`` that no column of ``df`` has already."""
     taken = {c.lower() for c in df.columns}

@@ -23,7 +23,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starload.llm.common import WorkTables, read_table, ship_package, text_chunks
+from starload.llm.common import (WorkTables, read_table, release_memory, ship_package,
+                                 text_chunks)
 from starload.llm.components import connected_components
 
 WORDS_PER_GRAM = 5
@@ -55,6 +56,12 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 
 
+def _forget_words() -> None:
+    """Words are remembered for one task."""
+    _HASHES.clear()
+    release_memory()
+
+
 def gram_hashes(words: list[bytes], n: int = WORDS_PER_GRAM) -> np.ndarray:
     """The hash of every run of ``n`` words (of all of them, if there are fewer)."""
     if not words:
@@ -104,6 +111,7 @@ def _distinct_sets(docs: DataFrame) -> DataFrame:
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()),
                 pa.array(np.array([set_key(s) for s in sets], np.uint64).view(np.int64))],
                 names=["doc_id", "n_grams", "set_key"])
+        _forget_words()
 
     return docs.mapInArrow(measure, "doc_id long, n_grams int, set_key long")
 
@@ -137,6 +145,7 @@ def _segments(docs: DataFrame, fragments: int) -> DataFrame:
                 rows.append((f, keys[here].tobytes(), sizes[here].tobytes(),
                              counts.astype(np.int32).tobytes(), grams[part].tobytes()))
             yield _pack(rows, names, pa.int32())
+        _forget_words()
 
     return docs.select("text").mapInArrow(cut, SEGMENT_SCHEMA)
 
@@ -149,6 +158,7 @@ def _columns(table: pa.Table, **kinds) -> list[np.ndarray]:
 def _shared_grams(parts: int):
     """Per fragment: the n-grams that at least two sets hold, dealt by set."""
     def share(group: pa.Table) -> pa.Table:
+        release_memory()
         keys, sizes, counts, grams = _columns(
             group, sets=np.uint64, sizes=np.int32, counts=np.int32, grams=np.uint64)
         # A set that several chunks sent counts once.
@@ -189,6 +199,7 @@ def _possible_sets(group: pa.Table) -> pa.Table:
     says for each cell of a small table whether an odd number of n-grams fall
     into it, so two sketches differ in no more cells than the sets in n-grams.
     """
+    release_memory()
     keys, sizes, counts, grams, holders = _columns(
         group, sets=np.uint64, sizes=np.int32, counts=np.int32, grams=np.uint64, holders=np.int32)
     owner = np.repeat(keys, counts)
@@ -240,6 +251,7 @@ def _can_match(size_a, shared_a, size_b, shared_b):
 
 def _cross_pairs(group: pa.Table) -> pa.Table:
     """Pairs of sets in different components that share one of the n-grams."""
+    release_memory()
     gram, key, component = (group.column(c).to_numpy() for c in ("gram", "set_key", "component"))
     size, shared = (group.column(c).to_numpy().astype(np.int64) for c in ("n_grams", "n_shared"))
     names, first = np.unique(key, return_index=True)
@@ -295,7 +307,7 @@ def similar_sets(docs: DataFrame, fragment_bytes: int = FRAGMENT_BYTES) -> DataF
             .groupBy("set_key", "n_grams", cut.alias("segment"))
             .agg(F.collect_list("gram").alias("grams")), "segments")
 
-    rare = possible.select("set_key", "n_grams", "n_shared", "centrality", "sketch",
+    rare = possible.select("set_key", "n_grams", "n_shared", "centrality",
                            F.explode("rare").alias("gram"))
     hubs = work.keep(rare.groupBy("gram").agg(F.max(F.struct(
         "centrality", "set_key", "n_grams", "n_shared")).alias("hub"), F.count("*").alias("n"))
@@ -312,11 +324,15 @@ def similar_sets(docs: DataFrame, fragment_bytes: int = FRAGMENT_BYTES) -> DataF
     mixed = work.keep(placed.groupBy("gram").agg(F.min("component").alias("one"),
                                                  F.max("component").alias("other"))
                       .where("one < other").select("gram"), "mixed")
-    rest = placed.join(mixed, "gram").withColumn("range", F.pmod(F.col("gram"), F.lit(fragments))) \
-        .groupBy("range").applyInArrow(_cross_pairs, "a long, b long").distinct()
+    # Only sets that are left take their sketches along.
+    rest = placed.join(mixed, "gram").join(possible.select("set_key", "sketch"), "set_key") \
+        .withColumn("range", F.pmod(F.col("gram"), F.lit(fragments))).groupBy("range") \
+        .applyInArrow(_cross_pairs, "a long, b long").distinct()
     second = work.keep(rest.join(first, ["a", "b"], "left_anti"), "second")
     more = work.keep(_matching(second, segments), "more")
     joined = work.keep(connected_components(links.union(more)), "joined")
+    work.drop("possible", "hubs", "first", "links", "groups", "mixed", "second", "more",
+              *["segments"] * bool(bits))
 
     named = sets.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left") \
         .withColumn("component", F.coalesce("component", "set_key"))
