@@ -14,8 +14,18 @@ from starload.llm import bpe, line_dedup, mixing, ngram_join, quality
 from starload.llm.common import WorkTables, read_table
 
 
+#: Documents handed to a Python worker at once. Spark's usual 10,000 are too much text.
+DOCUMENTS_AT_ONCE = 500
+
+
+def _hand_over_little(spark: SparkSession) -> None:
+    """Bound the memory that texts take on their way to Python, for this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_AT_ONCE)
+
+
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the documents that the quality model scores as good."""
+    _hand_over_little(spark)
     return quality.keep_good(docs, read_table(spark, source, "labels"))
 
 
@@ -37,6 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Replace the texts by their token ids."""
+    _hand_over_little(spark)
     encoded = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"),
                                bpe.default_vocabulary())
     return encoded.select("doc_id", "lang", "source",
