@@ -57,14 +57,16 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     Of equal payloads of at least MIN_REVISIT_BYTES the page with the largest
     id holds the payload and the others revisit it; of rows that repeat that id
     one holds it. A null html is an empty payload. A null url or id is left out
-    of the headers. ``pages`` is read twice, so it has to be a stored table.
+    of the headers.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     work = WorkTables(pages.sparkSession, "warc")
-    rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
-                        F.coalesce(F.col(html), F.lit("")).alias("html"),
-                        F.monotonically_increasing_id().alias("row")) \
-        .withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    # Row numbers depend on how Spark cuts the input, so they are stored and never drawn twice.
+    rows = work.keep(
+        pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
+                     F.coalesce(F.col(html), F.lit("")).alias("html"),
+                     F.monotonically_increasing_id().alias("row"))
+        .withColumn("digest", F.sha1(F.col("html").cast("binary"))), "rows")
     originals = work.keep(
         rows.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy("digest")
         .agg(F.max(F.struct("page_id", "row")).alias("original"), F.count("*").alias("copies"))
@@ -104,6 +106,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
                 about, warc_concurrent_to=answer))
     linked.select(F.explode(records).alias("record")).write \
         .option("lineSep", END).option("compression", "gzip").text(path)
+    work.drop("rows", "originals")
 
 
 def _fields(head: bytes) -> dict[str, str]:

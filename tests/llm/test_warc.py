@@ -49,6 +49,27 @@ def test_repeated_rows_are_captures_of_their_own(spark, tmp_path):
     assert kinds == ["response", "revisit", "revisit"]
 
 
+def test_payloads_survive_another_cut_of_the_input(spark, tmp_path, monkeypatch):
+    """Spark may split the same files differently each time it reads them."""
+    setting = "spark.sql.files.minPartitionNum"
+    keep, cuts = warc.WorkTables.keep, iter((1, 13, 5, 29, 3, 17))
+
+    def keep_then_cut_anew(self, df, label):
+        kept = keep(self, df, label)
+        spark.conf.set(setting, str(next(cuts)))
+        return kept
+
+    monkeypatch.setattr(warc.WorkTables, "keep", keep_then_cut_anew)
+    try:
+        rows = [(i, "http://a.example/", f"{BIG}{i % 100}", 0) for i in range(300)]
+        found = [r["response"] for r in _captures(spark, tmp_path, rows)]
+    finally:
+        spark.conf.unset(setting)
+    held = {r["record_id"]: r["payload_digest"] for r in found if r["record_type"] == "response"}
+    assert len(found) == 300 and len(held) == 100
+    assert all(held[r["refers_to"]] == r["payload_digest"] for r in found if r["record_type"] == "revisit")
+
+
 def test_no_pages(spark, tmp_path):
     assert _captures(spark, tmp_path, []) == []
 
