@@ -56,7 +56,7 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 
 
-def _forget_words() -> None:
+def forget_words() -> None:
     """Words are remembered for one task."""
     _HASHES.clear()
     release_memory()
@@ -111,7 +111,7 @@ def _distinct_sets(docs: DataFrame) -> DataFrame:
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()),
                 pa.array(np.array([set_key(s) for s in sets], np.uint64).view(np.int64))],
                 names=["doc_id", "n_grams", "set_key"])
-        _forget_words()
+        forget_words()
 
     return docs.mapInArrow(measure, "doc_id long, n_grams int, set_key long")
 
@@ -145,7 +145,7 @@ def _segments(docs: DataFrame, fragments: int) -> DataFrame:
                 rows.append((f, keys[here].tobytes(), sizes[here].tobytes(),
                              counts.astype(np.int32).tobytes(), grams[part].tobytes()))
             yield _pack(rows, names, pa.int32())
-        _forget_words()
+        forget_words()
 
     return docs.select("text").mapInArrow(cut, SEGMENT_SCHEMA)
 

@@ -44,6 +44,21 @@ def by_part(parts: int, *arrays: np.ndarray) -> Iterator[tuple]:
         yield (part, *[a[place == part].tobytes() for a, place in zip(arrays, places)])
 
 
+def by_range(place: np.ndarray, names: np.ndarray, owner: np.ndarray
+             ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(range, which records, names used there, each record's place in them).
+
+    Only names that a range uses go there, so what a batch sends grows with its
+    records and not with the number of ranges. ``owner`` says whose each record is.
+    """
+    order = np.argsort(place, kind="stable")
+    edges = np.flatnonzero(np.r_[True, np.diff(place[order]) != 0, True]) if len(place) else []
+    for low, high in zip(edges, edges[1:]):
+        mine = order[low:high]
+        used, here = np.unique(owner[mine], return_inverse=True)
+        yield int(place[mine[0]]), mine, names[used], here.astype("<i4")
+
+
 def part_of(doc_id: str, parts: int) -> Column:
     """The group of documents that ``by_part`` sends an id to."""
     return F.pmod(F.coalesce(F.col(doc_id).cast("long"), F.lit(int(NO_ID))),

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from starload.llm import anchors
 from starload.llm.anchors import MATCH
 from starload.llm.common import WorkTables, fresh, read_table, ship_package, text_chunks
-from starload.llm.packing import (NAME, by_part, named_texts, pack_rows, pack_table, part_of,
-                                  unpack)
+from starload.llm.packing import (NAME, by_part, by_range, named_texts, pack_rows, pack_table,
+                                  part_of, unpack)
 from starload.llm.suffix_array import suffix_array
 
 #: Bytes of text per group of documents, per range of anchors, and per suffix array.
@@ -94,8 +94,11 @@ def _find_entries(ranges: int):
             spans = _spans(owner["doc_id"], owner["text_key"], start,
                            start + entries["length"][again].astype(np.int32))
             entries, place = entries[first], ((gram[first] >> np.uint64(32)) % np.uint64(ranges))
-            rows = [(r, names.tobytes(), entries[place == r].tobytes(), b"")
-                    for r in np.unique(place).tolist()]
+            rows = []
+            for r, mine, used, here in by_range(place, names, entries["owner"]):
+                sent = entries[mine]
+                sent["owner"] = here
+                rows.append((r, used.tobytes(), sent.tobytes(), b""))
             rows[0] = (*rows[0][:3], spans.tobytes())
             yield pack_rows(ENTRY_SCHEMA, rows)
 

@@ -3,9 +3,10 @@
 import random
 from functools import lru_cache
 
+import pyarrow as pa
 import pytest
 
-from starload.llm import fuzzy_passages
+from starload.llm import fuzzy_passages, repeat_removal
 
 
 def test_edit_distance_equals_the_usual_table():
@@ -109,3 +110,18 @@ def test_a_quotation_before_the_whole_passage(spark):
 
 def test_empty_table(spark):
     assert fuzzy_passages.shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("find,column", [(fuzzy_passages._find, "seeds"),
+                                         (repeat_removal._find_entries, "entries")])
+def test_what_a_batch_sends_is_bounded_by_its_records(find, column):
+    """However many ranges there are, a record brings one name at most, no longer than itself."""
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(700)) for _ in range(600)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(600)), "text": texts})
+
+    def sent(ranges):
+        rows = pa.Table.from_batches(list(find(ranges)(iter([batch]))))
+        return sum(len(x) for c in ("names", column) for x in rows.column(c).to_pylist())
+
+    assert sent(20_000) < 2 * sent(16)
