@@ -4,7 +4,8 @@ Vectors are dealt into inverted lists by their nearest coarse centroid, and the
 residual to it is stored as one code per subspace. A vector looks into several
 lists, where look-up tables give its approximate cosine with every member; the
 promising ones are compared exactly. The quantiser is trained on a bounded
-sample, but every vector is indexed and every vector searches.
+sample, but every vector is indexed and every vector searches. Vectors of
+different lengths have no cosine, so each length has a quantiser and lists of its own.
 
 Equal vectors are one entry. A task returns each vector's number of links and
 the smallest vector it is connected to there, never the pairs, so a large group
@@ -24,7 +25,8 @@ from starload.llm.common import WorkTables, read_table, ship_package
 from starload.llm.components import connected_components
 
 MIN_COSINE = 0.9
-#: Distinct vectors that the quantiser is trained on at most, chosen by hash.
+#: Distinct vectors that the quantisers are trained on, chosen by hash: about so many in
+#: all, shared evenly by the vector lengths that the table holds.
 SAMPLE_VECTORS = 20_000
 #: Vectors per inverted list on average, while there are fewer than MAX_LISTS lists.
 LIST_VECTORS = 500
@@ -168,7 +170,7 @@ def _compare(shared, kind: str, min_cosine: float):
                           "root": pa.array([], pa.int64())})
         if not members.num_rows or not queries.num_rows:
             return empty
-        quantiser = shared.value
+        quantiser = shared.value[members.column("size")[0].as_py()]
         read = lambda t, c, k: np.frombuffer(b"".join(t.column(c).to_pylist()), k) \
             .reshape(t.num_rows, -1)
         number = lambda t, c: t.column(c).to_numpy()
@@ -209,7 +211,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     """(vec_id, n_links, component_id, kept) for each row of ``vectors``.
 
     Vectors that are null or zero, or hold null or non-finite components, are
-    linked with nothing; so are those of another length than most. Every link
+    linked with nothing; others with vectors of their own length. Every link
     has a cosine of at least ``min_cosine`` in double precision; how many of
     the true links are found depends on the lists probed (PROBED_LINKS, PROBED_PAIRS). Rows
     that repeat an id are vectors of their own.
@@ -222,59 +224,64 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
                           F.col(embedding).alias("embedding"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v)
                       & (F.abs(v) != float("inf")))
-    usable = rows.where(finite & F.exists("embedding", lambda v: v != 0))
-    sizes = usable.groupBy(F.size("embedding").alias("size")).count() \
-        .orderBy(F.desc("count"), "size").first()
     single = F.lit(0).cast("long")
-    if sizes is None:
-        return rows.select("vec_id", single.alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    node = F.when(finite & F.exists("embedding", lambda v: v != 0)
-                  & (F.size("embedding") == sizes["size"]), F.xxhash64("embedding"))
+    node = F.when(finite & F.exists("embedding", lambda v: v != 0), F.xxhash64("embedding"))
     named = work.keep(rows.select("vec_id", node.alias("node")), "named")
     distinct = work.keep(rows.withColumn("node", node).where("node IS NOT NULL").groupBy("node")
-                         .agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
-                         "distinct")
-    count = distinct.count()
-    sample = np.array([r[0] for r in distinct.orderBy("node").limit(SAMPLE_VECTORS)
-                       .select("embedding").toLocalIterator()], kind)
-    quantiser = Quantiser.fit(sample, max(1, min(MAX_LISTS, count // LIST_VECTORS)), min_cosine)
-    shared = spark.sparkContext.broadcast(quantiser)
+                         .agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+                         .withColumn("size", F.size("embedding")), "distinct")
+    lengths = work.keep(distinct.groupBy("size").agg(F.count("*").alias("n"), F.min("node").alias("least")),
+                        "lengths")
+    count = {r["size"]: r["n"] for r in lengths.collect()}
+    if not count:
+        return rows.select("vec_id", single.alias("n_links"), F.col("vec_id").alias("component_id"),
+                           F.lit(True).alias("kept"))
+    # Names are hashes, so those below a limit are a fair sample; each length has one at least.
+    below = F.pmod("node", F.lit(1 << 40)) < F.lit((1 << 40) * SAMPLE_VECTORS / len(count)) / F.col("n")
+    sample: dict[int, list] = {size: [] for size in count}
+    for row in distinct.join(F.broadcast(lengths), "size").where(below | (F.col("node") == F.col("least"))) \
+            .orderBy("node").select("size", "embedding").toLocalIterator():
+        sample[row["size"]].append(row["embedding"])
+    shared = spark.sparkContext.broadcast({
+        size: Quantiser.fit(np.array(chosen, kind), max(1, min(MAX_LISTS, count[size] // LIST_VECTORS)),
+                            min_cosine) for size, chosen in sample.items()})
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            raw = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(kind)
-            raw = raw.reshape(batch.num_rows, -1)
-            points = unit(raw)
-            probes = closest(points, shared.value.centroids, shared.value.probes)
-            codes = shared.value.encode(points, probes[:, 0])
-            packed = lambda a: pa.array([row.tobytes() for row in a], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("copies"), pa.array(probes[:, 0]),
-                 pa.array(list(probes), pa.list_(pa.int32())), packed(probes), packed(codes),
-                 packed(raw)],
-                names=["node", "copies", "home", "lists", "probes", "codes", "vector"])
+        packed = lambda a: pa.array([row.tobytes() for row in a], pa.binary())
+        for mixed in batches:
+            sizes = mixed.column("size").to_numpy()
+            for size in np.unique(sizes).tolist():
+                batch, quantiser = mixed.filter(pa.array(sizes == size)), shared.value[size]
+                raw = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(kind)
+                raw = raw.reshape(-1, size)
+                points = unit(raw)
+                probes = closest(points, quantiser.centroids, quantiser.probes)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("size"), batch.column("node"), batch.column("copies"),
+                     pa.array(probes[:, 0]), pa.array(list(probes), pa.list_(pa.int32())),
+                     packed(probes), packed(quantiser.encode(points, probes[:, 0])), packed(raw)],
+                    names=["size", "node", "copies", "home", "lists", "probes", "codes", "vector"])
 
     placed = work.keep(distinct.mapInArrow(
-        place, "node long, copies long, home int, lists array<int>, probes binary, codes binary, "
+        place, "size int, node long, copies long, home int, lists array<int>, probes binary, codes binary, "
                "vector binary"), "placed")
-    # Large lists are compared block by block. There is one row per list, at most MAX_LISTS.
+    # Large lists are compared block by block. There is one row per list, at most MAX_LISTS
+    # for each vector length.
     blocks = lambda n: F.ceil(F.count("*") / BLOCK).cast("int").alias(n)
-    grid = placed.groupBy(F.col("home").alias("list")).agg(blocks("member_blocks")).join(
-        placed.select(F.explode("lists").alias("list")).groupBy("list").agg(blocks("query_blocks")),
-        "list")
+    grid = placed.groupBy("size", F.col("home").alias("list")).agg(blocks("member_blocks")).join(
+        placed.select("size", F.explode("lists").alias("list")).groupBy("size", "list")
+        .agg(blocks("query_blocks")), ["size", "list"])
     grid = F.broadcast(work.keep(grid, "grid"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    members = placed.withColumn("list", F.col("home")).join(grid, "list") \
+    members = placed.withColumn("list", F.col("home")).join(grid, ["size", "list"]) \
         .withColumn("m", own("member_blocks")).withColumn("q", every("query_blocks")) \
-        .select("list", "m", "q", "node", "copies", "probes", "codes", "vector")
-    queries = placed.withColumn("list", F.explode("lists")).join(grid, "list") \
+        .select("size", "list", "m", "q", "node", "copies", "probes", "codes", "vector")
+    queries = placed.withColumn("list", F.explode("lists")).join(grid, ["size", "list"]) \
         .withColumn("q", own("query_blocks")).withColumn("m", every("member_blocks")) \
-        .select(*[F.col(c).alias(c) for c in ("list", "m", "q", "node", "copies", "home", "vector")])
-    cell = ("list", "m", "q")
+        .select(*[F.col(c).alias(c) for c in ("size", "list", "m", "q", "node", "copies", "home",
+                                               "vector")])
+    cell = ("size", "list", "m", "q")
     found = work.keep(members.groupBy(*cell).cogroup(queries.groupBy(*cell)).applyInArrow(
         _compare(shared, kind, min_cosine), "node long, links long, root long"), "found")
     groups = connected_components(found.select("node", "root")) \

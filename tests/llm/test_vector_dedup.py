@@ -48,6 +48,21 @@ def test_probed_lists_reach_rare_pairs_at_the_threshold():
     assert reached >= 0.93, (quantiser.probes, reached)
 
 
+def test_every_vector_length_is_compared_with_its_own(spark):
+    rng = np.random.default_rng(6)
+    rows, groups = [], {}
+    for size, pairs in ((16, 300), (3, 1), (40, 25), (1, 1)):
+        for _ in range(pairs):
+            vector = rng.normal(size=size)
+            for copy in (vector, vector * 2 + rng.normal(size=size) * 0.01 * (size > 1)):
+                groups[len(rows)] = len(rows) // 2 * 2
+                rows.append((len(rows), copy.tolist()))
+    got = {r["vec_id"]: r for r in vector_dedup.link_vectors(spark.createDataFrame(
+        rows, "vec_id long, embedding array<double>")).collect()}
+    assert {i: r["component_id"] for i, r in got.items()} == groups
+    assert all(r["n_links"] == 1 for r in got.values())
+
+
 def test_no_usable_vector(spark):
     schema = "vec_id long, embedding array<double>"
     assert vector_dedup.link_vectors(spark.createDataFrame([], schema)).count() == 0
