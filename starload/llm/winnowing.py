@@ -15,6 +15,8 @@ from starload.llm.common import fresh, let, read_table
 
 WORDS_PER_GRAM = 5
 WINDOW = 8
+#: A short run without white space, or one character of a long run.
+WORD = r"(?<!\S)\S{1,16}(?!\S)|\S"
 #: A kept hash holds 40 bits of hash, then 24 bits that fall as the position rises,
 #: so that the smallest value is the rightmost of the smallest hashes.
 POSITION_BITS = 24
@@ -43,11 +45,12 @@ def _sliding(values: Column, width: int, combine) -> Column:
 def winnow(text: Column, k: int = WORDS_PER_GRAM, w: int = WINDOW) -> Column:
     """The selected hashes of a text, packed with their positions.
 
-    Words are runs without white space; a run of over 16 characters is cut
-    every 16, so text without spaces has grams too. A text of fewer than ``k``
+    Words are runs without white space. In a run of over 16 characters each
+    character is a word, so text written without spaces has grams too, and they
+    stay the same when something is put before it. A text of fewer than ``k``
     words has one gram, a null, empty or blank text none.
     """
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,16}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     grams = _sliding(hashes, k, lambda a, b: F.xxhash64(a, b))
     packed = F.transform(grams, lambda gram, i: gram.bitwiseAND(F.lit(-POSITIONS)).bitwiseOR(

@@ -57,6 +57,16 @@ def test_next_text_goes_round_in_descending_order(spark, rows_per_range):
     assert len(got) == len(rows)
 
 
+def test_text_without_spaces_is_recognised_behind_an_insertion(spark):
+    rng = random.Random(9)
+    text, other = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(3000)) for _ in range(2))
+    rows = spark.createDataFrame([(text, "x" + text), (text, text[:1500] + "yz" + text[1500:]),
+                                  (text, other)], "a string, b string")
+    same, inserted, different = [r[0] for r in rows.select(winnowing.likeness(
+        winnowing.winnow(F.col("a")), winnowing.winnow(F.col("b")))).collect()]
+    assert same > 0.98 and inserted > 0.98 and different == 0
+
+
 def test_likeness_and_odd_texts(spark):
     rows = [("", None, 1.0), ("a b c", "a  b\nc", 1.0), ("a b c", "x y z", 0.0), ("x", "", 0.0),
             ("z" * 50_000, "z" * 50_000, 1.0)]
