@@ -43,3 +43,15 @@ def test_star_join_broadcasts_every_dimension(spark, tiny):
     plan = ops.join_star_broadcast(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in plan.split("BroadcastHashJoin")[0]
+
+
+def write_sites(spark, folder, site_id: float, cust_id: float) -> str:
+    """A source folder with one customer site, made up for the test."""
+    spark.createDataFrame([(site_id, cust_id, "Bern", "031")], "site_id double, cust_id double, city string, phone string") \
+        .write.parquet(f"{folder}/customer_site.parquet")
+    return str(folder)
+
+
+def test_mapping_keeps_ids_beyond_32_bits(spark, tmp_path):
+    sites = write_sites(spark, tmp_path, 2.0 ** 31 + 7, 5e12)
+    assert ops.apply_mapping(spark, sites).collect() == [(2 ** 31 + 7, 5 * 10 ** 12, "Bern", "031")]
