@@ -334,16 +334,16 @@ def round_half_even(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 CAST_NUMERIC_SQL = """
-SELECT CAST(trunc(site_id) AS INT) AS site_id, CAST(trunc(cust_id) AS INT) AS cust_id
+SELECT CAST(trunc(site_id) AS BIGINT) AS site_id, CAST(trunc(cust_id) AS BIGINT) AS cust_id
 FROM customer_site
 """
 
 
 def cast_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Site and customer ids narrowed from double to int."""
+    """Site and customer ids narrowed from double to whole numbers."""
     sites = read_table(spark, source_dir, "customer_site")
-    return sites.select(narrow("site_id", "int").alias("site_id"),
-                        narrow("cust_id", "int").alias("cust_id"))
+    return sites.select(narrow("site_id", "bigint").alias("site_id"),
+                        narrow("cust_id", "bigint").alias("cust_id"))
 
 DATE_KEY_SQL = "SELECT order_id, strftime(order_date, '%Y%m%d') AS date_key FROM sales_order"
 

@@ -55,3 +55,8 @@ def write_sites(spark, folder, site_id: float, cust_id: float) -> str:
 def test_mapping_keeps_ids_beyond_32_bits(spark, tmp_path):
     sites = write_sites(spark, tmp_path, 2.0 ** 31 + 7, 5e12)
     assert ops.apply_mapping(spark, sites).collect() == [(2 ** 31 + 7, 5 * 10 ** 12, "Bern", "031")]
+
+
+def test_numeric_cast_keeps_ids_beyond_32_bits(spark, tmp_path):
+    sites = write_sites(spark, tmp_path, 2.0 ** 31 + 7, 5e12)
+    assert ops.cast_numeric(spark, sites).collect() == [(2 ** 31 + 7, 5 * 10 ** 12)]
