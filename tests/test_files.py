@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starload.sources.files import write_parquet
+from starload.sources.files import write_csv, write_parquet
 
 
-@pytest.mark.parametrize("write,method", [(write_parquet, "parquet")])
+@pytest.mark.parametrize("write,method", [(write_parquet, "parquet"), (write_csv, "csv")])
 def test_rows_are_not_sorted_by_folder(spark, tmp_path, monkeypatch, write, method):
     table = f"folders_{method}"
     spark.sql(f"CREATE TABLE {table} (v long, part int) USING {method} PARTITIONED BY (part) LOCATION '{tmp_path}'")
