@@ -17,7 +17,7 @@ def stream_late_order_alerts(spark: SparkSession, orders_path: str, output: str,
     alerts = late_rows(read_parquet_stream(spark, orders_path, SALES_ORDER_SCHEMA,
                                            max_files_per_trigger), min_days)
     writer = alerts.writeStream.format("parquet").option("path", output).outputMode("append")
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(spark, writer, checkpoint)
     return spark.read.schema(alerts.schema).parquet(output)
 
 
@@ -29,5 +29,5 @@ def stream_dedupe_lines(spark: SparkSession, lines_path: str, output: str, check
                                 max_files_per_trigger)
     first = lines.dropDuplicates(["line_id"])
     writer = first.writeStream.format("parquet").option("path", output).outputMode("append")
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(spark, writer, checkpoint)
     return spark.read.schema(lines.schema).parquet(output)

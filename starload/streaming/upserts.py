@@ -65,5 +65,5 @@ def stream_order_upserts(spark: SparkSession, orders_path: str, snapshot: str,
     orders = read_parquet_stream(spark, orders_path, SALES_ORDER_SCHEMA, max_files_per_trigger)
     writer = orders.writeStream.foreachBatch(
         lambda batch, number: merge_into_snapshot(batch, number, snapshot))
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(spark, writer, checkpoint)
     return read_snapshot(spark, snapshot)

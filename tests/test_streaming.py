@@ -167,3 +167,18 @@ def test_orders_without_lines_are_reported_once_their_wait_is_over(spark):
     m.tell_time(spark, folders, day(30))
     assert report() == [2, 3, 4]
     assert report() == [2, 3, 4]
+
+
+def test_state_has_few_parts_whatever_the_session_shuffles_by(spark, tiny, tmp_path):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "60")
+    try:
+        for name in ("sales_order", "sales_order_detail"):
+            read_table(spark, tiny, name).coalesce(1).write.parquet(str(tmp_path / name))
+        fact_ingest.ingest_fact(spark, *(str(tmp_path / n) for n in ("sales_order", "sales_order_detail", "out", "ckpt")))
+        assert spark.conf.get(key) == "60"
+    finally:
+        spark.conf.set(key, before)
+    parts = [d for d in os.listdir(tmp_path / "ckpt" / "state" / "0") if d.isdigit()]
+    assert 1 < len(parts) <= 24
