@@ -182,3 +182,13 @@ def test_state_has_few_parts_whatever_the_session_shuffles_by(spark, tiny, tmp_p
         spark.conf.set(key, before)
     parts = [d for d in os.listdir(tmp_path / "ckpt" / "state" / "0") if d.isdigit()]
     assert 1 < len(parts) <= 24
+
+
+def test_many_small_fact_files_are_one_batch(spark, tiny, tmp_path):
+    fact = build_sales_fact(read_table(spark, tiny, "sales_order"),
+                            read_table(spark, tiny, "sales_order_detail"))
+    src, out, ckpt = (str(tmp_path / n) for n in ("fact", "out", "ckpt"))
+    fact.repartition(40).write.parquet(src)
+    got = aggregates.stream_daily_revenue(spark, src, out, ckpt)
+    assert _rows(got) == _rows(aggregates.daily_revenue(fact))
+    assert [f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()] == ["0"]
