@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import day_key, day_range, parse_checkpoint
 from starload.operators.dedupe import latest_version
 from starload.operators.filters import slice_days
+from starload.operators.joins import sized_broadcast
 from starload.plans import layout
 from starload.plans.star import (CUSTOMER_DIM_SQL, DATE_DIM_SQL, ORDER_TABLES,
                                  PRODUCT_DIM_SQL, SALES_FACT_SQL, SUPPLIER_DIM_SQL, LoadReport,
@@ -118,7 +119,8 @@ def run_daily_fact_load(spark: SparkSession, source_db: str, target_db: str,
     all_lines = scan_catalog_table(spark, source_db, "sales_order_detail")
     orders = slice_days(scan_catalog_table(spark, source_db, "sales_order"), "order_date", lo, hi)
     lines = lines_of_orders(orders, all_lines)
-    orders, slice_obs = observe_count(orders, "orders_in_slice")
+    # A day's orders are few: copied to every task, they spare the lines a shuffle.
+    orders, slice_obs = observe_count(sized_broadcast(orders), "orders_in_slice")
     joined, joined_obs = observe_count(join_orders_lines(orders, lines), "rows_joined")
     fact = fact_from_joined(joined).hint("rebalance")
     table = ensure_fact_table(spark, target_db, "by_day")
