@@ -72,20 +72,22 @@ def check_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame)
     Lines with a null key skip the lookup join entirely, so a mass of null
     keys never lands in one join task; the order lookup shuffles on the key
     and the product lookup is broadcast when the product list is small.
+    Orders come last, so that their ids meet all lines in one join: beside a
+    few lines alone, many millions of ids would share a task.
     """
     order_ids = (orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
                  .withColumn("__order_found", F.lit(True)))
     product_ids = (products.select("product_id").where(F.col("product_id").isNotNull())
                    .distinct().withColumn("__product_found", F.lit(True)))
     cols = lines.columns
-    with_order = (lines.where(F.col("order_id").isNotNull())
-                  .join(order_ids, "order_id", "left")
-                  .unionByName(lines.where(F.col("order_id").isNull())
-                               .withColumn("__order_found", F.lit(None).cast("boolean"))))
-    with_both = (with_order.where(F.col("product_id").isNotNull())
-                 .join(sized_broadcast(product_ids), "product_id", "left")
-                 .unionByName(with_order.where(F.col("product_id").isNull())
-                              .withColumn("__product_found", F.lit(None).cast("boolean"))))
+    with_product = (lines.where(F.col("product_id").isNotNull())
+                    .join(sized_broadcast(product_ids), "product_id", "left")
+                    .unionByName(lines.where(F.col("product_id").isNull())
+                                 .withColumn("__product_found", F.lit(None).cast("boolean"))))
+    with_both = (with_product.where(F.col("order_id").isNotNull())
+                 .join(order_ids, "order_id", "left")
+                 .unionByName(with_product.where(F.col("order_id").isNull())
+                              .withColumn("__order_found", F.lit(None).cast("boolean"))))
     rules = [
         F.col("order_id").isNull(),
         F.col("order_id").isNotNull() & F.col("__order_found").isNull(),

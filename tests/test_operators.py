@@ -101,6 +101,19 @@ def test_line_checks_report_every_reason_in_order(spark):
     assert LINE_RULES[0] == "missing_order_id"
 
 
+def test_order_ids_meet_all_lines_in_one_join(spark):
+    lines = spark.range(9).selectExpr("id AS line_id", "id AS order_id", "id AS product_id", "1 AS quantity",
+                                      "nullif(1, id) AS unit_price", "1 AS supply_cost") \
+        .selectExpr("line_id", "nullif(order_id, 3) AS order_id", "nullif(product_id, 4) AS product_id",
+                    "quantity", "unit_price", "supply_cost")
+    checked = check_order_lines(lines, spark.range(7).toDF("order_id"), spark.range(9).toDF("product_id"))
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter, (order_id") == 1
+    assert {r.line_id: r.reasons for r in checked.where("size(reasons) > 0").collect()} == {
+        1: ["missing_unit_price"], 3: ["missing_order_id"], 4: ["missing_product_id"],
+        7: ["unknown_order"], 8: ["unknown_order"]}
+
+
 def test_constraint_violations_count_keys_nulls_and_widths(spark):
     spec = TableSpec("t", (ColumnSpec("k", "bigint"), ColumnSpec("s", "string", 3, True)), key="k")
     df = spark.createDataFrame([(1, "abc"), (1, "abcd"), (None, None), (2, " äöü")], "k bigint, s string")
