@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.measures import MONEY_TOTAL
 from starload.operators.dedupe import latest_version
-from starload.plans.incremental import merge_order_changes
-from starload.plans.star import fact_from_joined, join_orders_lines
+from starload.plans.incremental import changed_fact_rows, merge_order_changes
 
 #: Sums that are null where no row has a value, and the types they are reported in.
 MEASURES = {"quantity": "bigint", "extended_price": MONEY_TOTAL, "profit": MONEY_TOTAL}
@@ -73,10 +72,10 @@ def apply_order_changes(spark: SparkSession, table: str, folder: str, changed_or
     if None in days:
         held = held | F.col("date_key").isNull()
     before = current.where(held).join(ids, "order_id", "left_semi")
-    after = fact_from_joined(join_orders_lines(latest, lines))
+    after = changed_fact_rows(latest, lines)
     changes = _added(contributions(before, -1).unionByName(contributions(after)))
     moved = F.lit(False)
     for column in (*COUNTS, *MEASURES):
         moved = moved | (F.col(column) != 0)
     enter(spark, folder, name, changes.where(moved))
-    merge_order_changes(spark, table, changed_orders, lines)
+    merge_order_changes(spark, table, changed_orders, lines, after)

@@ -316,8 +316,14 @@ def reload_late_order_days(spark: SparkSession, source_dir: str,
 
 # ------------------------------------------------------ change merge (upsert)
 
+def changed_fact_rows(latest: DataFrame, lines: DataFrame) -> DataFrame:
+    """The fact rows of the latest versions of changed orders, stored: they are read several
+    times, and each time all lines would be shuffled to find the few concerned."""
+    return checkpointed(fact_from_joined(join_orders_lines(latest, lines)))
+
+
 def merge_order_changes(spark: SparkSession, table: str, changed_orders: DataFrame,
-                        lines: DataFrame) -> None:
+                        lines: DataFrame, new_rows: DataFrame | None = None) -> None:
     """Bring the fact in ``table`` up to date with changed order headers.
 
     ``changed_orders`` holds new order versions. For every changed order the
@@ -325,14 +331,16 @@ def merge_order_changes(spark: SparkSession, table: str, changed_orders: DataFra
     partitions that held the order before or hold it now are read and
     rewritten.
     Orders first seen here are inserted. Running the merge twice changes
-    nothing.
+    nothing. ``new_rows`` are those that ``changed_fact_rows`` gives, if the
+    caller has them already.
     """
     latest = latest_version(changed_orders, "order_id", "updated_at")
     current = spark.table(table)
     changed_ids = latest.select("order_id")
     old_days = (current.join(changed_ids, "order_id", "left_semi")
                 .select("date_key").distinct())
-    new_rows = fact_from_joined(join_orders_lines(latest, lines))
+    if new_rows is None:
+        new_rows = changed_fact_rows(latest, lines)
     new_days = new_rows.select("date_key").distinct()
     days = [r["date_key"] for r in old_days.unionByName(new_days).distinct().collect()]
     dated = [d for d in days if d is not None]

@@ -97,6 +97,22 @@ def test_daily_totals_follow_changes(spark, order_changes, monkeypatch):
     assert {r[0]: r[3] for r in totals()} == {None: 1, "20160501": 2, "20160502": None, "20160503": 7, "20160504": 4}
 
 
+def test_lines_are_read_once_for_the_changed_orders(spark, order_changes):
+    table, later, detail = order_changes
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = detail.mapInArrow(counted, detail.schema)
+    incremental.merge_order_changes(spark, table, later, lines)
+    assert read.value == 6
+    daily_totals.apply_order_changes(spark, table, run_folder(spark, "totals"), later, lines, "may")
+    assert read.value == 12
+
+
 def _files(spark, table):
     return {r[0]: r[1] for r in spark.table(table).select(
         "_metadata.file_path", "_metadata.file_modification_time").distinct().collect()}
