@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from starload.llm import fuzzy_passages, repeat_removal
+from starload.llm.common import WorkTables
 
 
 def test_edit_distance_equals_the_usual_table():
@@ -108,6 +109,16 @@ def test_a_quotation_before_the_whole_passage(spark):
     assert sorted((r["start_word"], r["end_word"]) for r in got) == [(110, 170), (240, 300)]
 
 
+def test_a_kept_table_can_free_its_shuffle_files(spark):
+    stored = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager() \
+        .getAllFiles().mkString("\n").count(".data")
+    df = spark.range(1000).selectExpr("id % 10 AS k").groupBy("k").count()
+    before = stored()
+    kept = WorkTables(spark, "freed").keep(df, "counts", free_shuffles=True)
+    assert stored() <= before
+    assert sorted(map(tuple, kept.collect())) == [(k, 100) for k in range(10)]
+
+
 def test_empty_table(spark):
     assert fuzzy_passages.shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
