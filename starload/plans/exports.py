@@ -176,9 +176,11 @@ def sync_export(spark: SparkSession, fact: DataFrame, output: str, table: str,
     compared = compare_groups(exported, stored, "date_key", SALES_ORDER_FACT.names).collect()
     coming = [r["date_key"] for r in compared if r["status"] in ("added", "changed")]
     if coming:
-        write_parquet(stored.where(F.col("date_key").isin(coming)).withColumns(date_parts("order_date")),
-                      output, ["year", "month", "day"], mode="overwrite", dynamic=True,
-                      files_per_partition=None)
+        rows = stored.where(F.col("date_key").isin(coming))
+        # Of a fact stored by day, each file has one day's rows already.
+        by_day = all("/date_key=" in file for file in rows.inputFiles())
+        write_parquet(rows.withColumns(date_parts("order_date")), output, ["year", "month", "day"],
+                      mode="overwrite", dynamic=True, files_per_partition=None, gathered=by_day)
         add_partitions(spark, table, [
             (v, f"{output.rstrip('/')}/year={v['year']}/month={v['month']}/day={v['day']}")
             for v in map(_day_values, coming)])

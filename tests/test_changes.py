@@ -141,6 +141,27 @@ def test_only_differing_days_of_an_export_are_rewritten(spark, order_changes):
         sorted(map(tuple, fact().where("date_key IS NOT NULL").collect()))
 
 
+def test_days_are_exported_by_the_tasks_that_read_them(spark, order_changes):
+    table, _, _ = order_changes
+    name = table.split(".")[0].strip("`")
+    day = spark.table(table).where("date_key = '20160501'")
+    spark.createDataFrame(day.collect(), day.schema).coalesce(1).write.insertInto(table)
+    output, export = scheduled.open_export(spark, name, run_folder(spark, "export"))
+    # Each file has a task of its own. A shuffle would bring the rows of a day together.
+    sizes = {key: spark.conf.get(key) for key in ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")}
+    try:
+        for key in sizes:
+            spark.conf.set(key, "1m")
+        exports.sync_export(spark, read_declared(spark, name, SALES_ORDER_FACT), output, export)
+    finally:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+    count = lambda files, folder: sum(folder in file for file in files)
+    stored, exported = _files(spark, table), _files(spark, export)
+    assert count(exported, "month=5/day=1/") == count(stored, "date_key=20160501/") >= 2
+    assert len(exported) == sum("date_key=2" in file for file in stored)
+
+
 def test_database_export_keeps_line_breaks_and_notices_losses(spark, monkeypatch):
     """Made-up texts that a careless CSV export would break."""
     name = run_database(spark, "texts")
